@@ -117,9 +117,25 @@ def positions_where(tokens: Column, predicate) -> Column:
 
 
 def consecutive_gaps(positions: Column) -> Column:
-    """Differences between consecutive positions; k positions give k - 1 gaps."""
-    gaps = F.transform(positions, lambda p, i: F.when(i > 0, p - F.element_at(positions, i)))
-    return F.filter(gaps, lambda g: g.isNotNull())
+    """Differences between consecutive positions; k positions give k - 1 gaps.
+
+    Written with ``zip_with`` over two shifted slices: no lambda refers to the
+    array itself, which would re-evaluate it for every element.
+    """
+    n = F.greatest(F.size(positions) - 1, F.lit(0))
+    return F.zip_with(F.slice(positions, 2, n), F.slice(positions, 1, n), lambda later, earlier: later - earlier)
+
+
+def sentence_ends(tokens: Column) -> Column:
+    """Positions of the tokens that end a sentence, the last token always included."""
+    marked = positions_where(tokens, lambda t: t.rlike(SENTENCE_END))
+    last = F.array(F.size(tokens) - 1)
+    return F.when(F.size(tokens) > 0, F.array_distinct(F.concat(marked, last))).otherwise(marked)
+
+
+def previous_ends(ends: Column) -> Column:
+    """For each sentence end, the end before it (-1 for the first sentence)."""
+    return F.concat(F.array(F.lit(-1)), F.slice(ends, 1, F.greatest(F.size(ends) - 1, F.lit(0))))
 
 
 def sentence_lengths_array(tokens: Column) -> Column:
@@ -128,17 +144,8 @@ def sentence_lengths_array(tokens: Column) -> Column:
     A sentence ends at each token whose last character is '.', '?' or '!' and
     at the last token; the lengths add up to the number of tokens.
     """
-    n = F.size(tokens)
-    ends = F.filter(
-        F.transform(
-            tokens,
-            lambda t, i: F.when(t.rlike(SENTENCE_END) | (i == n - 1), i),
-        ),
-        lambda i: i.isNotNull(),
-    )
-    return F.transform(
-        ends, lambda e, k: (e - F.when(k == 0, F.lit(-1)).otherwise(F.element_at(ends, k))).cast("long")
-    )
+    ends = sentence_ends(tokens)
+    return F.zip_with(ends, previous_ends(ends), lambda e, prev: (e - prev).cast("long"))
 
 
 def array_mean(values: Column) -> Column:

@@ -150,13 +150,17 @@ def _valid(value: Column) -> Column:
 
 
 def _entries(entries: Column, key) -> Column:
-    """Valid (key, prob) entries of a list, a key listed twice summed into one."""
+    """Valid (key, prob) entries of a list, a key listed twice summed into one.
+
+    Lists are short (at most 30 words, or the distinct sentence lengths); the
+    summing path only runs for the rare list that repeats a key.
+    """
     pairs = F.transform(
         F.filter(F.coalesce(entries, F.array()), lambda e: _valid(e["prob"]) & key(e).isNotNull()),
         lambda e: F.struct(key(e).alias("key"), e["prob"].alias("value")),
     )
     keys = F.array_distinct(F.transform(pairs, lambda e: e["key"]))
-    return F.transform(
+    summed = F.transform(
         keys,
         lambda k_: F.struct(
             k_.alias("key"),
@@ -165,6 +169,7 @@ def _entries(entries: Column, key) -> Column:
             ).alias("value"),
         ),
     )
+    return F.when(F.size(keys) == F.size(pairs), pairs).otherwise(summed)
 
 
 def term_array(scalars=SCALAR_FEATURES) -> Column:

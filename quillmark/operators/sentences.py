@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quillmark.functions.text import SENTENCE_END, array_mean, sentence_lengths_array
+from quillmark.functions.text import array_mean, previous_ends, sentence_ends, sentence_lengths_array
 from quillmark.operators.tokens import with_token_arrays
 
 
@@ -24,23 +24,17 @@ def with_sentence_lengths(corpus: DataFrame) -> DataFrame:
 
 def sentence_segments(corpus: DataFrame) -> DataFrame:
     """``(doc_id, pos, sentence_no)``: each P token with its 0-based sentence number."""
-    docs = with_token_arrays(corpus, words=False, punctuated=True)
-    n = F.size("p")
-    ends = F.filter(
-        F.transform("p", lambda t, i: F.when(t.rlike(SENTENCE_END) | (i == n - 1), i)),
-        lambda i: i.isNotNull(),
-    )
-    spans = F.transform(
-        ends,
-        lambda e, k: F.struct(
-            k.cast("long").alias("sentence_no"),
-            (F.when(k == 0, F.lit(-1)).otherwise(F.element_at(ends, k)) + 1).alias("first"),
-            e.alias("last"),
-        ),
+    docs = with_token_arrays(corpus, words=False, punctuated=True).select(
+        "doc_id", sentence_ends(F.col("p")).alias("ends")
     )
+    spans = F.arrays_zip(previous_ends(F.col("ends")).alias("prev"), F.col("ends").alias("last"))
     return (
-        docs.select("doc_id", F.explode(spans).alias("s"))
-        .select("doc_id", F.explode(F.sequence("s.first", "s.last")).alias("pos"), "s.sentence_no")
+        docs.select("doc_id", F.posexplode(spans).alias("sentence_no", "s"))
+        .select(
+            "doc_id",
+            F.explode(F.sequence(F.col("s.prev") + 1, F.col("s.last"))).alias("pos"),
+            F.col("sentence_no").cast("long").alias("sentence_no"),
+        )
     )
 
 
