@@ -12,9 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quillmark.functions.plan import materialize, work_dir
+from quillmark.operators import approx, gaps, lexical, profiles, scoring, sentences, tokens
 from quillmark.operators import features as feat
-from quillmark.operators import gaps, lexical, profiles, scoring, sentences, tokens
-from quillmark.plans import attribution, enrollment
+from quillmark.plans import attribution, discovery, enrollment, evaluation, validation
+from quillmark.streaming import landing as stream_landing
+from quillmark.streaming import profiles as stream_profiles
 from quillmark.schemas import FEATURE_COLUMNS, PROFILE_COLUMNS, STORE_COLUMNS
 from quillmark.sources import landing, store
 
@@ -297,3 +300,101 @@ def extract_unknown_features(spark, tables_dir):
 
 def attribute_unknown_texts(spark, tables_dir):
     return attribution.attribute_unknown_texts(corpus(spark, tables_dir), metric_records(spark, tables_dir))
+
+
+# Evaluation of attribution over the landing listing.
+
+def _attribution(spark, tables_dir):
+    run = attribution.attribution_run(corpus(spark, tables_dir), metric_records(spark, tables_dir))
+    labelled = evaluation.labelled_verdicts(run.verdicts, attribution.truth_labels(corpus(spark, tables_dir)), run.candidates)
+    return run, labelled
+
+
+def attribution_accuracy(spark, tables_dir):
+    _, labelled = _attribution(spark, tables_dir)
+    return evaluation.attribution_accuracy(labelled)
+
+
+def attribution_confusion(spark, tables_dir):
+    _, labelled = _attribution(spark, tables_dir)
+    return evaluation.attribution_confusion(labelled)
+
+
+def calibrate_rejection_threshold(spark, tables_dir):
+    _, labelled = _attribution(spark, tables_dir)
+    return evaluation.calibrate_rejection_threshold(labelled)
+
+
+def _threshold(labelled) -> float:
+    return float(evaluation.calibrate_rejection_threshold(labelled).first()["threshold"])
+
+
+def open_set_attribution(spark, tables_dir):
+    run, labelled = _attribution(spark, tables_dir)
+    return evaluation.open_set_attribution(run.verdicts, _threshold(labelled))
+
+
+def cluster_unknown_authors(spark, tables_dir):
+    run, labelled = _attribution(spark, tables_dir)
+    return discovery.cluster_unknown_authors(run, _threshold(labelled))
+
+
+def leave_one_out_attribution(spark, tables_dir):
+    return validation.leave_one_out_attribution(compact_feature_store(spark, tables_dir))
+
+
+def update_profiles_incrementally(spark, tables_dir):
+    compacted = compact_feature_store(spark, tables_dir)
+    old = materialize(profiles.author_profiles(compacted))
+    enrolled = enrollment.enroll_known_texts(corpus(spark, tables_dir), metric_records(spark, tables_dir))
+    new_rows = enrolled.where(F.col("is_new")).select(*STORE_COLUMNS)
+    return profiles.update_profiles(old, new_rows)
+
+
+def feature_discrimination(spark, tables_dir):
+    return profiles.feature_discrimination(stack_features(spark, tables_dir))
+
+
+# Approximate statistics.
+
+def _author_docs(spark, tables_dir):
+    docs = corpus(spark, tables_dir)
+    return docs, landing.author_documents(landing.label_documents(docs))
+
+
+def approx_author_vocabulary(spark, tables_dir):
+    docs, authors = _author_docs(spark, tables_dir)
+    return approx.approx_author_vocabulary(docs, authors)
+
+
+def approx_corpus_top_words(spark, tables_dir):
+    return approx.approx_corpus_top_words(corpus(spark, tables_dir))
+
+
+def approx_sentence_length_quantiles(spark, tables_dir):
+    docs, authors = _author_docs(spark, tables_dir)
+    return approx.approx_sentence_length_quantiles(docs, authors)
+
+
+# Streaming: each job runs its stream over everything available, then returns the current result.
+
+def stream_enroll_known_texts(spark, tables_dir):
+    root = work_dir(spark, "stream-enroll")
+    stream_landing.run_landing_stream(
+        spark, tables_dir, metric_records(spark, tables_dir), root, attribute=False, file_glob="text_files.parquet"
+    )
+    return stream_landing.stream_enrolled(spark, root)
+
+
+def stream_attribute_unknown_texts(spark, tables_dir):
+    root = work_dir(spark, "stream-attribute")
+    stream_landing.run_landing_stream(
+        spark, tables_dir, metric_records(spark, tables_dir), root, file_glob="text_files.parquet"
+    )
+    return stream_landing.stream_verdicts(spark, root)
+
+
+def stream_author_profiles(spark, tables_dir):
+    root = work_dir(spark, "stream-profiles")
+    stream_profiles.run_profile_stream(spark, tables_dir, root, file_glob="metric_records.parquet")
+    return stream_profiles.current_profiles(spark, root)
