@@ -135,7 +135,7 @@ def sentence_ends(tokens: Column) -> Column:
 
 def previous_ends(ends: Column) -> Column:
     """For each sentence end, the end before it (-1 for the first sentence)."""
-    return F.concat(F.array(F.lit(-1)), F.slice(ends, 1, F.greatest(F.size(ends) - 1, F.lit(0))))
+    return F.slice(F.concat(F.array(F.lit(-1)), ends), 1, F.size(ends))
 
 
 def sentence_lengths_array(tokens: Column) -> Column:

@@ -64,15 +64,20 @@ def compact_feature_store(records: DataFrame) -> DataFrame:
     )
 
 
+def _known(value) -> F.Column:
+    """A value that can break a rule: neither null nor NaN."""
+    return value.isNotNull() & ~F.isnan(value)
+
+
 def _outside_unit(value) -> F.Column:
-    return (value < 0) | (value > 1)
+    return _known(value) & ((value < 0) | (value > 1))
 
 
 def validate_feature_store(records: DataFrame) -> DataFrame:
     """``(author, record_no, rule)`` for every record and law it breaks.
 
-    Rules: 'v_gt_t', 'prob_range', 'sentence_order', 'gap_order'.  Nulls break
-    nothing; prob_of_comma is not checked, since it may exceed 1.
+    Rules: 'v_gt_t', 'prob_range', 'sentence_order', 'gap_order'.  Null and NaN
+    values break nothing; prob_of_comma is not checked, since it may exceed 1.
     """
     c = F.col
     probs = ["v_t", "prob_most_freq_sen", "prob_of_the_most_common_word", "prob_of_the_most_common_word_x", "prob_of_the"]
@@ -86,8 +91,11 @@ def validate_feature_store(records: DataFrame) -> DataFrame:
     for bad in list_bad:
         prob_bad = prob_bad | F.coalesce(bad, F.lit(False))
 
+    def above(a, b):
+        return F.coalesce(_known(c(a)) & _known(c(b)) & (c(a) > c(b)), F.lit(False))
+
     def order_bad(prefix_min, mid, prefix_max):
-        return F.coalesce(c(prefix_min) > c(mid), F.lit(False)) | F.coalesce(c(mid) > c(prefix_max), F.lit(False))
+        return above(prefix_min, mid) | above(mid, prefix_max)
 
     gap_bad = F.lit(False)
     for marker in ("comma", "mcw", "mcwx", "the"):
