@@ -9,7 +9,7 @@ that the query constants and the other SQL modules compose.
 # Invalid files are repaired byte by byte in hex: every byte >= 0x80 becomes EF BF BD.
 DECODED_TEXT_EXPR = r"""
 regexp_replace(
-  CASE WHEN try(decode(content)) IS NOT NULL THEN decode(content)
+  CASE WHEN try(decode(content)) IS NOT NULL THEN decode(content, 'replace')
   ELSE decode(unhex(replace(regexp_replace(
          regexp_replace(hex(content), '([0-7][0-9A-F])|([89A-F][0-9A-F])', '\1Z\2', 'g'),
          'Z[89A-F][0-9A-F]', 'EFBFBD', 'g'), 'Z', '')))
