@@ -152,3 +152,4 @@ def array_mean(values: Column) -> Column:
     """Mean of a numeric array as a double; null when empty."""
     total = F.aggregate(values, F.lit(0).cast("long"), lambda acc, x: acc + x)
     return F.when(F.size(values) > 0, total / F.size(values))
+

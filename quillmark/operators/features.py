@@ -55,7 +55,7 @@ def _lexical_features(corpus: DataFrame, k: int, word: str, excluded, stop_words
         F.first(F.when(F.col("token") == word, F.struct(*gaps)), ignorenulls=True).alias("word_gaps"),
         first_token(~F.col("token").isin(list(excluded)), "token", "prob", *gaps).alias("mcw"),
         first_token(~F.col("token").isin(list(stop_words)), "token", "prob", *gaps).alias("mcwx"),
-        F.array_sort(top).alias("top"),
+        F.sort_array(top).alias("top"),
     )
     t = F.col("text_length")
     return lex.select(
@@ -112,7 +112,7 @@ def _sentence_features(corpus: DataFrame) -> DataFrame:
     entry = F.when(F.col("length").isNotNull(), F.struct(-F.col("n"), F.col("length"), F.col("prob")))
     grouped = counts.groupBy("doc_id", "commas", "stats").agg(
         F.max("prob").alias("prob_most_freq_sen"),
-        F.array_sort(F.collect_list(entry)).alias("dist"),
+        F.sort_array(F.collect_list(entry)).alias("dist"),
     )
     return grouped.select(
         "doc_id",

@@ -132,7 +132,7 @@ def score_authors(records: DataFrame, profiles: DataFrame, candidates: DataFrame
 def scores_by_document(scores: DataFrame, id_col: str = "path") -> DataFrame:
     """``(id, scores)``: each text's (author, score) list, sorted by author."""
     return scores.groupBy(id_col).agg(
-        F.array_sort(F.collect_list(F.struct("author", "score"))).alias("scores")
+        F.sort_array(F.collect_list(F.struct("author", "score"))).alias("scores")
     )
 
 

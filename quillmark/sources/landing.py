@@ -19,6 +19,11 @@ from quillmark.functions.text import decode_text, last_segment, percent_decode,
 from quillmark.schemas import TEXT_FILES_SCHEMA
 
 AUTHOR_SEPARATOR = "___"
+# Raw text per partition of the corpus: tokenising is CPU-bound, so partitions
+# are kept small enough to spread over every core, and bounded in number.
+TEXT_BYTES_PER_PARTITION = 32 * 1024 * 1024
+PARTITIONS_PER_CORE = 4
+MAX_CORPUS_PARTITIONS = 100_000
 TEXT_SUFFIX = ".txt"
 KNOWN = "known"
 UNKNOWN = "unknown"
@@ -69,6 +74,19 @@ def latest_uploads(files: DataFrame) -> DataFrame:
     ).select("file_id")
 
 
+def corpus_partitions(files: DataFrame) -> int:
+    """Number of partitions for the corpus, from the listing's byte counts.
+
+    Reads only the ``length`` column.  At least a few partitions per core, one
+    per ``TEXT_BYTES_PER_PARTITION`` of text, and never more than
+    ``MAX_CORPUS_PARTITIONS``.
+    """
+    total = files.agg(F.sum("length")).first()[0] or 0
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    by_size = -(-int(total) // TEXT_BYTES_PER_PARTITION)
+    return max(1, min(MAX_CORPUS_PARTITIONS, max(by_size, PARTITIONS_PER_CORE * cores)))
+
+
 def corpus_versions(files: DataFrame, num_partitions: int | None = None) -> DataFrame:
     """The kept documents with their provenance columns.
 
@@ -77,10 +95,7 @@ def corpus_versions(files: DataFrame, num_partitions: int | None = None) -> Data
     kept = files.join(latest_uploads(files), "file_id", "left_semi")
     # Rows equal in file_id are copies: one shuffle by file_id removes them and
     # leaves the corpus partitioned by document for everything downstream.
-    if num_partitions:
-        kept = kept.repartition(num_partitions, "file_id")
-    else:
-        kept = kept.repartition("file_id")
+    kept = kept.repartition(num_partitions or corpus_partitions(files), "file_id")
     kept = kept.dropDuplicates(["file_id"])
     name = file_name(F.col("path"))
     return kept.select(

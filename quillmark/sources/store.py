@@ -115,7 +115,7 @@ def validate_feature_store(records: DataFrame) -> DataFrame:
 def quarantine_records(records: DataFrame) -> DataFrame:
     """The distinct stored records that break at least one law, with their rules."""
     broken = validate_feature_store(records).groupBy("author", "record_no").agg(
-        F.array_sort(F.collect_set("rule")).alias("rules")
+        F.sort_array(F.collect_set("rule")).alias("rules")
     )
     return records.dropDuplicates(["author", "record_no"]).join(broken, ["author", "record_no"])
 
