@@ -246,7 +246,7 @@ def author_profiles(spark, tables_dir):
 # Scoring pending records against the store.
 
 def _scoring_inputs(spark, tables_dir):
-    compacted = compact_feature_store(spark, tables_dir)
+    compacted = materialize(compact_feature_store(spark, tables_dir))
     prof = profiles.author_profiles(compacted)
     candidates = profiles.candidate_authors(profiles.author_doc_counts(compacted))
     pending = store.read_pending_records(pending_metrics(spark, tables_dir))

@@ -21,7 +21,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quillmark.functions.plan import BROADCAST_MAX_ROWS, default_salt_buckets, fits_broadcast, replicate, salt_of
+from quillmark.functions.plan import (
+    BROADCAST_MAX_ROWS,
+    default_salt_buckets,
+    fits_broadcast,
+    materialize,
+    replicate,
+    salt_of,
+)
 from quillmark.operators.features import profiled, stack_terms
 
 
@@ -89,8 +96,12 @@ def matched_terms(
     salt_buckets: int | None = None,
     broadcast_max_rows: int = BROADCAST_MAX_ROWS,
 ) -> DataFrame:
-    """``(id, n_terms, author, similarity)`` for every term found in a candidate's profile."""
-    rows = candidate_profiles(profiles, candidates)
+    """``(id, n_terms, author, similarity)`` for every term found in a candidate's profile.
+
+    The candidate profile rows are written once (a lineage cut): they are
+    counted to choose the join and then read by it.
+    """
+    rows = materialize(candidate_profiles(profiles, candidates))
     if fits_broadcast(rows, broadcast_max_rows):
         joined = terms.join(F.broadcast(rows), ["feature", "key"])
     else:
