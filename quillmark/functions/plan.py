@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 # Largest number of rows broadcast to every task when a side is size-checked.
@@ -55,8 +56,6 @@ def work_dir(spark: SparkSession, name: str) -> str:
     if base.startswith("file:"):
         base = base[len("file:"):]
     if "://" in base:
-        import uuid
-
         return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
     os.makedirs(base, exist_ok=True)
     return tempfile.mkdtemp(prefix=f"{name}-", dir=base)
@@ -94,8 +93,6 @@ def rank_within_groups(df: DataFrame, group: str, order: list[str], name: str =
     spans = sorted_rows.groupBy("_pid", group).agg(
         F.min("_local").alias("_first"), F.count(F.lit(1)).alias("_count")
     )
-    from pyspark.sql import Window
-
     earlier = Window.partitionBy(group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     spans = spans.withColumn("_before", F.coalesce(F.sum("_count").over(earlier), F.lit(0).cast("long")))
     return (

@@ -79,3 +79,13 @@ def run_attribution(spark: SparkSession, landing_path: str, store_path: str, ver
     corpus = read_corpus(read_landing(spark, landing_path))
     records = read_metric_records(spark, store_path)
     write_table(attribute_unknown_texts(corpus, records), verdicts_path)
+
+
+def run_extract_unknown(spark: SparkSession, landing_path: str, features_path: str) -> None:
+    """Extracts the unknown-folder texts of a landing listing and writes their feature rows.
+
+    The table is rewritten as a whole, so a re-uploaded file's newest version
+    replaces its row; input files are never touched.
+    """
+    corpus = read_corpus(read_landing(spark, landing_path))
+    write_table(extract_unknown_features(corpus), features_path)

@@ -109,3 +109,18 @@ SELECT DISTINCT author, record_no, rule FROM (
   UNION ALL SELECT author, record_no, 'sentence_order' FROM flags WHERE sentence_order
   UNION ALL SELECT author, record_no, 'gap_order' FROM flags WHERE gap_order)
 """
+
+LANDING_REPORT_SQL = f"""
+WITH listed AS (
+  SELECT file_id, path, modification_time, count(*) AS copies,
+         regexp_extract(path, '^.*/') || {NAME_EXPR} AS dpath, ends_with({NAME_EXPR}, '.txt') AS is_text
+  FROM text_files GROUP BY file_id, path, modification_time),
+kept AS (
+  SELECT file_id FROM listed WHERE is_text
+  QUALIFY row_number() OVER (PARTITION BY dpath ORDER BY modification_time DESC, file_id DESC) = 1)
+SELECT kind, sum(n)::BIGINT AS n_rows FROM (
+  SELECT CASE WHEN NOT is_text THEN 'not_text' WHEN file_id IN (SELECT file_id FROM kept) THEN 'kept'
+              ELSE 'superseded' END AS kind, 1 AS n FROM listed
+  UNION ALL SELECT 'repeated_row', copies - 1 FROM listed)
+GROUP BY kind
+"""
