@@ -61,12 +61,11 @@ def approx_corpus_top_words(corpus: DataFrame, support: float = TOP_WORD_SUPPORT
     candidates = tokens.stat.freqItems(["token"], support).select(
         F.explode("token_freqItems").alias("token")
     )
-    total = with_token_arrays(corpus).agg(F.sum(F.size("w")).alias("total"))
+    # One number: the corpus's token count, from the per-document array sizes.
+    total = with_token_arrays(corpus).agg(F.sum(F.size("w"))).first()[0] or 0
     counts = tokens.join(F.broadcast(candidates), "token").groupBy("token").agg(F.count(F.lit(1)).alias("n"))
-    return (
-        counts.crossJoin(F.broadcast(total))
-        .where(F.col("n") >= F.lit(support) * F.col("total"))
-        .select("token", F.col("n").cast("long").alias("approx_count"))
+    return counts.where(F.col("n") >= F.lit(support * total)).select(
+        "token", F.col("n").cast("long").alias("approx_count")
     )
 
 

@@ -19,19 +19,30 @@ and a late (older) upload changes nothing.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quillmark.functions.text import prefix_before
 from quillmark.operators.features import extract_features
 from quillmark.operators.profiles import author_doc_counts, author_profiles, candidate_authors
 from quillmark.operators.scoring import best_author, score_authors
-from quillmark.schemas import FEATURE_COLUMNS, STORE_COLUMNS, TEXT_FILES_SCHEMA
+from quillmark.schemas import FEATURE_COLUMNS, METRIC_RECORDS_SCHEMA, STORE_COLUMNS, TEXT_FILES_SCHEMA
 from quillmark.sources.landing import AUTHOR_SEPARATOR, KNOWN, TEXT_SUFFIX, UNKNOWN, corpus_versions
 from quillmark.sources.store import compact_feature_store
 
 ENROLLED_COLUMNS = ["author", "source_file"] + FEATURE_COLUMNS
-VERDICT_COLUMNS = ["doc_id", "doc_name", "best_author", "score"]
+ENROLLED_SCHEMA = T.StructType([f for f in METRIC_RECORDS_SCHEMA.fields if f.name in ENROLLED_COLUMNS])
+VERDICT_SCHEMA = T.StructType(
+    [
+        T.StructField("doc_id", T.LongType()),
+        T.StructField("doc_name", T.StringType()),
+        T.StructField("best_author", T.StringType()),
+        T.StructField("score", T.DoubleType()),
+    ]
+)
+VERDICT_COLUMNS = VERDICT_SCHEMA.fieldNames()
 
 
 def _folder(root: str, name: str) -> str:
@@ -42,7 +53,7 @@ def _read_batches(spark: SparkSession, root: str, name: str) -> DataFrame | None
     path = _folder(root, name)
     try:
         return spark.read.parquet(path)
-    except Exception:
+    except AnalysisException:
         return None
 
 
@@ -170,17 +181,10 @@ def stream_enrolled(spark: SparkSession, root: str) -> DataFrame:
     """``(author, source_file, features...)``: the rows enrolled by the stream so far."""
     view = enrolled_view(spark, root)
     if view is None:
-        return spark.createDataFrame([], compact_schema(spark))
+        return spark.createDataFrame([], ENROLLED_SCHEMA)
     return view.select(*ENROLLED_COLUMNS)
 
 
-def compact_schema(spark: SparkSession):
-    from quillmark.schemas import METRIC_RECORDS_SCHEMA
-    from pyspark.sql import types as T
-
-    return T.StructType([f for f in METRIC_RECORDS_SCHEMA.fields if f.name in ENROLLED_COLUMNS])
-
-
 def stream_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """``(doc_id, doc_name, best_author, score)``: the current verdict of every unknown text.
 
@@ -190,17 +194,7 @@ def stream_verdicts(spark: SparkSession, root: str) -> DataFrame:
     verdicts = _read_batches(spark, root, "verdicts")
     unknown = unknown_view(spark, root)
     if verdicts is None or unknown is None:
-        from pyspark.sql import types as T
-
-        schema = T.StructType(
-            [
-                T.StructField("doc_id", T.LongType()),
-                T.StructField("doc_name", T.StringType()),
-                T.StructField("best_author", T.StringType()),
-                T.StructField("score", T.DoubleType()),
-            ]
-        )
-        return spark.createDataFrame([], schema)
+        return spark.createDataFrame([], VERDICT_SCHEMA)
     latest = Window.partitionBy("path").orderBy(F.desc("batch"))
     newest = verdicts.withColumn("_rn", F.row_number().over(latest)).where(F.col("_rn") == 1)
     return newest.join(unknown.select("doc_id"), "doc_id", "left_semi").select(*VERDICT_COLUMNS)

@@ -13,6 +13,7 @@ nothing.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -75,7 +76,7 @@ def current_profiles(spark: SparkSession, root: str) -> DataFrame:
     """The current profile rows of every author seen by the stream."""
     try:
         written = spark.read.parquet(_folder(root, "profiles"))
-    except Exception:
+    except AnalysisException:
         return spark.createDataFrame([], PROFILE_SCHEMA)
     latest = written.groupBy("author").agg(F.max("batch").alias("batch"))
     return (
