@@ -28,9 +28,18 @@ def replicate(df: DataFrame, buckets: int, name: str = "salt") -> DataFrame:
     return df.withColumn(name, F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
 
 
+# Most salt buckets for hot join keys: each bucket replicates the small side once.
+MAX_SALT_BUCKETS = 64
+
+
 def default_salt_buckets(spark: SparkSession) -> int:
-    """Salt buckets for hot join keys: one per shuffle partition, at least 2."""
-    return max(2, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
+    """Salt buckets for hot join keys: one per shuffle partition, between 2 and MAX_SALT_BUCKETS.
+
+    A hot key then spreads over that many tasks, while the replicated side
+    grows by at most that factor.
+    """
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(2, min(MAX_SALT_BUCKETS, partitions))
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
