@@ -15,11 +15,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quillmark.functions.plan import materialize
 from quillmark.operators.sentences import sentence_lengths
 from quillmark.operators.tokens import with_token_arrays, word_tokens
 
-# Relative standard deviation of the distinct-count sketch: 1% (2% at 95%).
-VOCABULARY_RSD = 0.01
+# Relative standard deviation of the distinct-count sketch: 2%, so about 4% at 95% confidence.
+VOCABULARY_RSD = 0.02
 # Estimates below this are recounted exactly, so small counts are exact.
 EXACT_BELOW = 1000
 # Frequent-item support: tokens above this share of all tokens are candidates.
@@ -35,8 +36,9 @@ def _author_tokens(corpus: DataFrame, author_docs: DataFrame) -> DataFrame:
 
 def approx_author_vocabulary(corpus: DataFrame, author_docs: DataFrame, rsd: float = VOCABULARY_RSD) -> DataFrame:
     """``(author, approx_vocabulary)``: estimated distinct W tokens over each author's documents."""
-    estimate = _author_tokens(corpus, author_docs).groupBy("author").agg(
-        F.approx_count_distinct("token", rsd).alias("estimate")
+    # One row per author; written once, since it also picks the authors to recount.
+    estimate = materialize(
+        _author_tokens(corpus, author_docs).groupBy("author").agg(F.approx_count_distinct("token", rsd).alias("estimate"))
     )
     small = estimate.where(F.col("estimate") < EXACT_BELOW).select("author")
     small_docs = author_docs.join(small, "author", "left_semi")
