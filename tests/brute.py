@@ -1,4 +1,4 @@
-"""Plain-Python reference versions of profiles and scores, for checking the Spark jobs."""
+"""Plain-Python brute-force versions of profiles and scores, for checking the Spark jobs."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Profiles and scores: the hand-worked case, brute-force references, and the incremental update."""
+"""Profiles and scores: the hand-worked case, brute-force checks, and the incremental update."""
 
 from collections import Counter, defaultdict
 
