@@ -34,6 +34,23 @@ def read_landing(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(TEXT_FILES_SCHEMA).parquet(path)
 
 
+def read_text_directory(spark: SparkSession, folder: str, recursive: bool = True) -> DataFrame:
+    """Lists a folder of uploaded files (any Hadoop URI) as a landing listing.
+
+    Uses Spark's binary-file source; ``file_id`` is a hash of the path and the
+    file time, so listing the same files again gives the same ids.  Paths come
+    percent-encoded, as in a landing listing.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", str(recursive).lower()).load(folder)
+    return files.select(
+        F.xxhash64("path", "modificationTime").alias("file_id"),
+        "path",
+        F.col("modificationTime").alias("modification_time"),
+        "length",
+        "content",
+    )
+
+
 def file_name(path: Column) -> Column:
     """The percent-decoded last segment of a path ('+' stays '+')."""
     return percent_decode(last_segment(path))

@@ -85,3 +85,33 @@ def test_byte_order_mark_and_crlf_do_not_change_features(spark):
     feats = rows(extract_features(landing.read_corpus(spark.createDataFrame([plain, marked], TEXT_FILES_SCHEMA))), "doc_id")
     a, b = ({k: v for k, v in r.items() if k != "doc_id"} for r in feats)
     assert a == b
+
+
+def test_reading_a_folder_of_files(spark, scratch):
+    import os
+
+    # Made-up files for the test, laid out as <folder>/<batch>/<name>.
+    base = os.path.join(scratch, "known", "b1")
+    os.makedirs(base)
+    texts = {
+        "Ann___One.txt": "One text.",
+        "Ann___Two.txt": "Two texts.",
+        "Ann Lee___Three.txt": "Three.",
+        "Bo___Mrs. K+1, 50%.txt": "Dots and signs.",
+        "plain.txt": "No author.",
+        "notes.md": "Not a text file.",
+    }
+    for name, body in texts.items():
+        with open(os.path.join(base, name), "w", encoding="utf-8") as f:
+            f.write(body)
+    files = landing.read_text_directory(spark, scratch)
+    labels = rows(landing.label_documents(landing.read_corpus(files)), "author", "title")
+    assert [(r["folder"], r["author"], r["title"]) for r in labels] == [
+        ("known", None, None),
+        ("known", "Ann", "One"),
+        ("known", "Ann", "Two"),
+        ("known", "Ann Lee", "Three"),
+        ("known", "Bo", "Mrs. K+1, 50%"),
+    ]
+    again = rows(landing.read_corpus(landing.read_text_directory(spark, scratch)), "doc_id")
+    assert again == rows(landing.read_corpus(files), "doc_id")
