@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from helpers import rows
+from helpers import assert_same, rows
 from quillmark import jobs
 from quillmark.plans import enrollment
 from quillmark.schemas import STORE_COLUMNS, TEXT_FILES_SCHEMA
@@ -57,3 +57,16 @@ def test_two_batches_equal_one_run(spark, sf001, scratch):
     one = jobs.enroll_known_texts(spark, sf001)
     key = ["author", "source_file"] + [c for c in STORE_COLUMNS if c not in ("author", "record_no", "source_file")]
     assert rows(two.select(*key)) == rows(one.select(*key))
+
+
+def test_unknown_features_and_verdicts_round_trip(spark, sf001, scratch):
+    from quillmark.plans import attribution
+
+    landing_path = f"{sf001}/text_files.parquet"
+    attribution.run_extract_unknown(spark, landing_path, f"{scratch}/unknown")
+    written = spark.read.parquet(f"{scratch}/unknown")
+    expected = jobs.extract_unknown_features(spark, sf001)
+    assert_same(rows(written, "doc_id"), rows(expected, "doc_id"))
+    attribution.run_attribution(spark, landing_path, f"{sf001}/metric_records.parquet", f"{scratch}/verdicts")
+    verdicts = spark.read.parquet(f"{scratch}/verdicts")
+    assert_same(rows(verdicts, "doc_id"), rows(jobs.attribute_unknown_texts(spark, sf001), "doc_id"))
