@@ -70,3 +70,11 @@ def test_pending_records_keep_the_oldest(spark):
         ("Ann Lee___The Book", "Ann Lee", 5),
         ("untitled", None, 3),
     ]
+
+
+def test_quarantine_keeps_each_broken_record_once_with_its_rules(records):
+    got = rows(store.quarantine_records(records), "author", "record_no")
+    assert [(r["author"], r["record_no"], r["rules"]) for r in got] == [
+        ("Bo", 0, ["prob_range", "v_gt_t"]),
+        ("Bo", 1, ["gap_order", "sentence_order"]),
+    ]
