@@ -32,7 +32,6 @@ from quillmark.operators.sentences import length_counts
 from quillmark.operators.tokens import with_token_arrays
 from quillmark.schemas import (
     FEATURE_COLUMNS,
-    LIST_FEATURES,
     SCALAR_FEATURES,
     SENTENCE_DISTRIBUTION,
     WORD_DISTRIBUTION,
@@ -219,4 +218,4 @@ def stack_features(store: DataFrame) -> DataFrame:
     return stack_terms(profiled(store), "author", "record_no")
 
 
-__all__ = ["extract_features", "stack_features", "stack_terms", "term_array", "profiled", "LIST_FEATURES"]
+__all__ = ["extract_features", "stack_features", "stack_terms", "term_array", "profiled"]

@@ -17,7 +17,6 @@ from quillmark.schemas import (
     LIST_FEATURES,
     METRIC_RECORDS_SCHEMA,
     PENDING_METRICS_SCHEMA,
-    SCALAR_FEATURES,
     STORE_COLUMNS,
 )
 from quillmark.sources.landing import AUTHOR_SEPARATOR
@@ -145,5 +144,4 @@ __all__ = [
     "validate_feature_store",
     "quarantine_records",
     "read_pending_records",
-    "SCALAR_FEATURES",
 ]

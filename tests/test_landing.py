@@ -3,7 +3,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from helpers import rows
 from quillmark.schemas import TEXT_FILES_SCHEMA
