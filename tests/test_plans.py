@@ -29,3 +29,10 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
     one = features.extract_features(landing.read_corpus(files, num_partitions=1))
     many = features.extract_features(landing.read_corpus(files.repartition(7), num_partitions=13))
     assert_same(rows(one, "doc_id"), rows(many, "doc_id"))
+
+
+def test_author_statistics_combine_before_the_shuffle(spark, sf001):
+    plan = _plan(jobs.author_profiles(spark, sf001))
+    # Partial aggregates run on the map side, so one author's many records
+    # reach the shuffle as one row per task and key.
+    assert "partial_avg" in plan and "partial_var_pop" in plan and "partial_stddev_samp" in plan
