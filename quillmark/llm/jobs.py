@@ -8,8 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from quillmark.llm import decontamination, language, mixing, quality, simhash
-from quillmark.llm.tables import fold, read_table
+from quillmark.llm import decontamination, language, mixing, quality, simhash, url_rules, warc
+from quillmark.llm.tables import fold, new_folder, read_table
 
 # Training curricula, dealt to the sources in turn.  Their weights average 5, 2 and 1: the first group
 # leads early in training, the third enters late.
@@ -18,6 +18,14 @@ CURRICULA = (
     ((0.0, 2.0),),
     ((0.0, 0.5), (0.5, 1.5)),
 )
+# Site rules of the URL filter: verdict, host and start of the path.
+SITE_RULES = (
+    ("allow", "org", "/"),
+    ("block", "example.org", "/es/"),
+    ("block", "example.org", "/en/1"),
+    ("allow", "com", "/fr/"),
+    ("block", "com", "/de/"),
+)
 # Every fifth document is held out to test learned models.
 HOLD_OUT_FOLDS = 5
 
@@ -67,3 +75,23 @@ def find_contamination(spark, tables_dir):
 def find_near_duplicates(spark, tables_dir):
     """The SimHash fingerprint and near-duplicate group of every document of ``documents``."""
     return simhash.near_duplicates(read_table(spark, tables_dir, "documents"))
+
+
+def judge_urls(spark, tables_dir):
+    """The URL filter's verdict on every page of ``pages``."""
+    return url_rules.judge_urls(read_table(spark, tables_dir, "pages"), SITE_RULES)
+
+
+def archive_pages(spark, tables_dir):
+    """Writes every page of ``pages`` to web archives, reads them back and tells how each was stored."""
+    pages = read_table(spark, tables_dir, "pages")
+    records = pages.select(F.col("page_id").alias("record_id"), "url", F.col("html").cast("binary").alias("payload"))
+    archives = warc.write_archives(records, new_folder(spark, "warc"))
+    read = warc.read_records(warc.index_archives(archives), with_payload=False)
+
+    def page(column):
+        return F.nullif(F.element_at(F.split(column, ":"), -1), F.lit("")).cast("bigint")
+
+    return read.select(
+        page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to")
+    )
