@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from quillmark.llm import decontamination, language, mixing, quality, simhash, url_rules, warc
+from quillmark.llm import decontamination, language, mixing, neighbours, quality, simhash, suffix_tree, url_rules, warc
 from quillmark.llm.tables import fold, new_folder, read_table
 
 # Training curricula, dealt to the sources in turn.  Their weights average 5, 2 and 1: the first group
@@ -28,6 +28,7 @@ SITE_RULES = (
 )
 # Every fifth document is held out to test learned models.
 HOLD_OUT_FOLDS = 5
+LANGUAGE_MODEL_FOLDS = 7
 
 
 def mix_sources(spark, tables_dir):
@@ -77,6 +78,14 @@ def find_near_duplicates(spark, tables_dir):
     return simhash.near_duplicates(read_table(spark, tables_dir, "documents"))
 
 
+def score_language_model(spark, tables_dir):
+    """The language-model score of every document of ``documents``, learned from six of seven folds."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    held_out = fold("doc_id", LANGUAGE_MODEL_FOLDS) == 2
+    scored = suffix_tree.score_texts(docs, docs.where(~held_out))
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
 def judge_urls(spark, tables_dir):
     """The URL filter's verdict on every page of ``pages``."""
     return url_rules.judge_urls(read_table(spark, tables_dir, "pages"), SITE_RULES)
@@ -95,3 +104,8 @@ def archive_pages(spark, tables_dir):
     return read.select(
         page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to")
     )
+
+
+def find_near_duplicate_vectors(spark, tables_dir):
+    """The near-duplicate links and group of every vector of ``embeddings``."""
+    return neighbours.near_duplicate_vectors(read_table(spark, tables_dir, "embeddings"))
