@@ -50,3 +50,14 @@ def sample_per_group(df: DataFrame, group: str, key: str, size: int) -> DataFram
     sizes = df.groupBy(group).agg(F.count(F.lit(1)).alias("_rows"))
     draw = F.pmod(F.xxhash64(F.col(key), F.lit("sample")), F.lit(1 << 30)) / F.lit(float(1 << 30))
     return df.join(sizes, group).where(draw < F.lit(float(size)) / F.col("_rows")).drop("_rows")
+
+
+def spread(df: DataFrame, size: str, task_bytes: int, *keys: str) -> DataFrame:
+    """Deals rows that stand for ``size`` bytes of files to tasks of about ``task_bytes``, by ``keys``.
+
+    Such rows are small, so left to itself Spark would put the work of many
+    tasks into one.
+    """
+    total = df.agg(F.coalesce(F.sum(size), F.lit(0)).cast("double")).first()[0]
+    parallel = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(max(parallel, int(total / task_bytes) + 1), *keys)

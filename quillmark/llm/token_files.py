@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quillmark.llm.files import read_range
-from quillmark.llm.tables import stored
+from quillmark.llm.tables import spread, stored
 
 BLOCK_TOKENS = 4_000_000
 
@@ -51,7 +51,8 @@ def count_tokens(
                     ends = np.append(ends, int(tokens))
                 yield pd.DataFrame({"path": path, "block": block, "nth": np.arange(len(ends)), "end": ends})
 
-    ends = blocks.repartition("path", "block").mapInPandas(search, "path string, block bigint, nth bigint, end bigint")
+    blocks = spread(blocks.withColumn("size", F.lit(block_tokens * width)), "size", 4 * block_tokens * width, "path", "block").drop("size")
+    ends = blocks.mapInPandas(search, "path string, block bigint, nth bigint, end bigint")
     ends = stored(ends, "separators")
     earlier = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     carried = ends.groupBy("path", "block").agg(F.max("end").alias("last"), F.count(F.lit(1)).alias("n")).select(

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quillmark.llm.files import locate, read_range
-from quillmark.llm.tables import stored
+from quillmark.llm.tables import spread, stored
 
 # A new archive is begun beyond this size.
 ARCHIVE_BYTES = 1_000_000_000
@@ -138,7 +138,8 @@ def index_archives(archives: DataFrame) -> DataFrame:
             for path in batch["path"]:
                 yield from _index_archive(path)
 
-    return stored(archives.select("path").repartition("path").mapInPandas(index, _INDEX), "archive-index")
+    files = archives.select("path").withColumn("size", F.lit(ARCHIVE_BYTES))
+    return stored(spread(files, "size", ARCHIVE_BYTES, "path").mapInPandas(index, _INDEX), "archive-index")
 
 
 def _index_archive(path: str) -> Iterator[pd.DataFrame]:
@@ -192,4 +193,5 @@ def read_records(index: DataFrame, with_payload: bool = True) -> DataFrame:
                 start = i
 
     schema = "record_id string, record_type string, refers_to string, url string, payload_digest string, payload_bytes bigint, payload binary"
-    return place.repartition("path", "_stretch").sortWithinPartitions("path", "offset").mapInPandas(read, schema)
+    place = spread(place, "length", 8 * REQUEST_BYTES, "path", "_stretch")
+    return place.sortWithinPartitions("path", "offset").mapInPandas(read, schema)
