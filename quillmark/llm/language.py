@@ -44,7 +44,7 @@ def ngram_counts(text: str | None) -> tuple[np.ndarray, np.ndarray]:
         if not codes.any():
             continue
         # A word's edge counts as a letter of its first and last n-grams.
-        padded = np.concatenate(([0], codes, [0])).astype(np.uint32)
+        padded = np.concatenate(([0], codes, [0, 0])).astype(np.uint32)
         one, two, three = padded[:-2], padded[1:-1], padded[2:]
         pair = one * np.uint32(0x9E3779B1) + two * np.uint32(0x85EBCA77)
         inner = two > 0
@@ -140,6 +140,4 @@ def keep_identified(docs: DataFrame, profiles: LanguageProfiles, min_score: floa
     is below ``min_score``.
     """
     found = language_of(F.col("text"), profiles)
-    return docs.withColumn("_found", found).where(
-        (F.col("_found.lang_pred") != UNDETERMINED) & (F.col("_found.score") >= min_score)
-    ).select(docs.columns)
+    return docs.where((found["lang_pred"] != UNDETERMINED) & (found["score"] >= min_score))

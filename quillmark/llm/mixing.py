@@ -95,7 +95,9 @@ def mix_sources(docs: DataFrame, schedule: DataFrame, max_repeats: int = MAX_REP
     results = {"size", "source_size", "target", "taken", "positions", "position"}
     given = [c for c in docs.columns if c not in results]
     order = F.xxhash64(*[F.col(f"`{c}`") for c in given])
-    docs = docs.select(given).select("*", word_count(F.col("text")).alias("size"), order.alias("_order"))
+    # Under other names meanwhile, no input column clashes with those used here.
+    held = [F.col(f"`{c}`").alias(f"given{i}") for i, c in enumerate(given)]
+    docs = docs.select(*held, "source", word_count(F.col("text")).alias("size"), order.alias("_order"))
     docs = docs.withColumn("_bucket", F.pmod("_order", F.lit(BUCKETS)))
 
     parts = docs.groupBy("source", "_bucket").agg(F.sum("size").alias("part"))
@@ -123,7 +125,7 @@ def mix_sources(docs: DataFrame, schedule: DataFrame, max_repeats: int = MAX_REP
 
     docs = docs.withColumn("positions", F.coalesce(F.transform(passes, moment), F.array().cast("array<double>")))
     docs = docs.withColumn("position", F.get("positions", F.lit(0)))
-    return docs.select(*given, "size", "source_size", "target", "taken", "positions", "position")
+    return docs.select(*[F.col(f"given{i}").alias(c) for i, c in enumerate(given)], "size", "source_size", "target", "taken", "positions", "position")
 
 
 def training_order(mixed: DataFrame) -> DataFrame:

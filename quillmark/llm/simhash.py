@@ -237,8 +237,9 @@ def keep_one_per_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_
     same smallest id, or only null ids, the choice follows a hash of the row.
     Texts without words are one group.
     """
-    keyed = docs.withColumn("_row", row_hash(docs))
-    prints = stored(keyed.select("doc_id", "_row", fingerprint(F.col("text"), shingle_words).alias("fingerprint")), "simhash")
+    keyed = docs.select(F.struct(*docs.columns).alias("doc"), "doc_id", row_hash(docs).alias("_row"))
+    prints = docs.select("doc_id", row_hash(docs).alias("_row"), fingerprint(F.col("text"), shingle_words).alias("fingerprint"))
+    prints = stored(prints, "simhash")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row")).alias("first")
     firsts = prints.groupBy("fingerprint").agg(first).join(_classes(prints, max_bits), "fingerprint", "left")
     kept = (
@@ -247,4 +248,4 @@ def keep_one_per_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_
         .select(F.col("first.doc_id").alias("_id"), F.col("first._row").alias("_row"))
     )
     kept = keyed.join(kept, (keyed["_row"] == kept["_row"]) & keyed["doc_id"].eqNullSafe(kept["_id"]), "left_semi")
-    return kept.dropDuplicates(["_row", "doc_id"]).select(docs.columns)
+    return kept.dropDuplicates(["_row", "doc_id"]).select("doc.*")
