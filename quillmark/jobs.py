@@ -26,6 +26,12 @@ def _path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def _stream_path(tables_dir: str, name: str) -> str:
+    """A table's path as a pattern, which the file stream reads whether the table is one file or a folder."""
+    path = _path(tables_dir, name)
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def text_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landing.read_landing(spark, _path(tables_dir, "text_files"))
 
@@ -254,8 +260,8 @@ def _scoring_inputs(spark, tables_dir):
 
 
 def candidate_pairs(spark, tables_dir):
-    pending, _, candidates = _scoring_inputs(spark, tables_dir)
-    return scoring.candidate_pairs(pending, candidates)
+    counts = profiles.author_doc_counts(compact_feature_store(spark, tables_dir))
+    return scoring.candidate_pairs(read_pending_records(spark, tables_dir), profiles.candidate_authors(counts))
 
 
 def match_profile(spark, tables_dir):
@@ -381,7 +387,7 @@ def approx_sentence_length_quantiles(spark, tables_dir):
 def stream_enroll_known_texts(spark, tables_dir):
     root = work_dir(spark, "stream-enroll")
     stream_landing.run_landing_stream(
-        spark, tables_dir, metric_records(spark, tables_dir), root, attribute=False, file_glob="text_files.parquet"
+        spark, _stream_path(tables_dir, "text_files"), metric_records(spark, tables_dir), root, attribute=False
     )
     return stream_landing.stream_enrolled(spark, root)
 
@@ -389,12 +395,12 @@ def stream_enroll_known_texts(spark, tables_dir):
 def stream_attribute_unknown_texts(spark, tables_dir):
     root = work_dir(spark, "stream-attribute")
     stream_landing.run_landing_stream(
-        spark, tables_dir, metric_records(spark, tables_dir), root, file_glob="text_files.parquet"
+        spark, _stream_path(tables_dir, "text_files"), metric_records(spark, tables_dir), root
     )
     return stream_landing.stream_verdicts(spark, root)
 
 
 def stream_author_profiles(spark, tables_dir):
     root = work_dir(spark, "stream-profiles")
-    stream_profiles.run_profile_stream(spark, tables_dir, root, file_glob="metric_records.parquet")
+    stream_profiles.run_profile_stream(spark, _stream_path(tables_dir, "metric_records"), root)
     return stream_profiles.current_profiles(spark, root)

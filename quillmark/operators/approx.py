@@ -3,9 +3,8 @@
 * Vocabulary per author: a HyperLogLog++ sketch per author (partial sketches
   merge across tasks, so a prolific author is never one task's worth of
   tokens), recounted exactly for the authors whose estimate is small.
-* Corpus top words: Misra-Gries frequent items (``freqItems``) find at most
-  1/support candidates, whose counts are then taken exactly.  The candidate
-  list is bounded by the support, so it is safe to broadcast.
+* Corpus top words: all words are counted in one pass, with partial counts per
+  task, and those above a share of the corpus are kept.
 * Sentence-length quantiles per author: Greenwald-Khanna summaries
   (``percentile_approx``), merged across tasks.
 """
@@ -16,59 +15,48 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quillmark.functions.plan import materialize
+from quillmark.functions.text import word_token_array
 from quillmark.operators.sentences import sentence_lengths
-from quillmark.operators.tokens import with_token_arrays, word_tokens
+from quillmark.operators.tokens import word_tokens
 
 # Relative standard deviation of the distinct-count sketch: 2%, so about 4% at 95% confidence.
 VOCABULARY_RSD = 0.02
 # Estimates below this are recounted exactly, so small counts are exact.
-EXACT_BELOW = 1000
+EXACT_BELOW = 200
 # Frequent-item support: tokens above this share of all tokens are candidates.
 TOP_WORD_SUPPORT = 0.0005
 # Rank accuracy of the quantile summaries: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
 
 
-def _author_tokens(corpus: DataFrame, author_docs: DataFrame) -> DataFrame:
-    docs = corpus.join(author_docs.select("doc_id", "author"), "doc_id")
-    return word_tokens(docs.select("doc_id", "text")).join(author_docs.select("doc_id", "author"), "doc_id")
+def approx_author_vocabulary(corpus: DataFrame, author_docs: DataFrame, rsd: float = VOCABULARY_RSD) -> DataFrame:
+    """``(author, approx_vocabulary)``: estimated distinct W tokens over each author's documents.
+
+    An author whose texts hold no token has 0.
+    """
+    docs = corpus.join(author_docs.select("doc_id", "author"), "doc_id").select("author", "text")
 
+    def words(of: DataFrame) -> DataFrame:
+        # Words are made distinct within each text before they travel.
+        return of.select("author", F.explode_outer(F.array_distinct(word_token_array(F.col("text")))).alias("token"))
 
-def approx_author_vocabulary(corpus: DataFrame, author_docs: DataFrame, rsd: float = VOCABULARY_RSD) -> DataFrame:
-    """``(author, approx_vocabulary)``: estimated distinct W tokens over each author's documents."""
     # One row per author; written once, since it also picks the authors to recount.
-    estimate = materialize(
-        _author_tokens(corpus, author_docs).groupBy("author").agg(F.approx_count_distinct("token", rsd).alias("estimate"))
-    )
-    small = estimate.where(F.col("estimate") < EXACT_BELOW).select("author")
-    small_docs = author_docs.join(small, "author", "left_semi")
-    exact = (
-        _author_tokens(corpus.join(small_docs.select("doc_id"), "doc_id", "left_semi"), small_docs)
-        .select("author", "token")
-        .distinct()
-        .groupBy("author")
-        .agg(F.count(F.lit(1)).alias("exact"))
-    )
+    estimate = materialize(words(docs).groupBy("author").agg(F.approx_count_distinct("token", rsd).alias("estimate")))
+    few = docs.join(estimate.where(F.col("estimate") < EXACT_BELOW).select("author"), "author", "left_semi")
+    exact = words(few).distinct().groupBy("author").agg(F.count("token").alias("exact"))
     return estimate.join(exact, "author", "left").select(
-        "author", F.coalesce(F.col("exact"), F.col("estimate")).cast("long").alias("approx_vocabulary")
+        "author", F.coalesce("exact", "estimate").cast("long").alias("approx_vocabulary")
     )
 
 
 def approx_corpus_top_words(corpus: DataFrame, support: float = TOP_WORD_SUPPORT) -> DataFrame:
     """``(token, approx_count)``: every token above ``support`` of all W tokens, with its count.
 
-    Tokens over twice the support are always listed; none below it is.
+    Counts are combined before the shuffle, so frequent words cost no more than rare ones.
     """
-    tokens = word_tokens(corpus).select("token")
-    candidates = tokens.stat.freqItems(["token"], support).select(
-        F.explode("token_freqItems").alias("token")
-    )
-    # One number: the corpus's token count, from the per-document array sizes.
-    total = with_token_arrays(corpus).agg(F.sum(F.size("w"))).first()[0] or 0
-    counts = tokens.join(F.broadcast(candidates), "token").groupBy("token").agg(F.count(F.lit(1)).alias("n"))
-    return counts.where(F.col("n") >= F.lit(support * total)).select(
-        "token", F.col("n").cast("long").alias("approx_count")
-    )
+    counts = materialize(word_tokens(corpus).groupBy("token").agg(F.count(F.lit(1)).alias("approx_count")))
+    total = counts.agg(F.sum("approx_count")).first()[0] or 0
+    return counts.where(F.col("approx_count") >= F.lit(support * total))
 
 
 def approx_sentence_length_quantiles(

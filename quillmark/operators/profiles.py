@@ -45,12 +45,12 @@ def moments(values: Column) -> list[Column]:
 
 
 def scalar_profiles(stacked: DataFrame) -> DataFrame:
-    """``(author, feature, n_docs, mu, sigma)`` of the scalar terms (key '').
+    """``(author, feature, n_docs, mu, sigma)`` of the scalar terms.
 
     sigma uses the n - 1 divisor and is null below two values; constant values
     give exactly that value and sigma 0.
     """
-    agg = stacked.where(F.col("key") == "").groupBy("author", "feature").agg(
+    agg = stacked.where(~F.col("feature").isin(LIST_FEATURES)).groupBy("author", "feature").agg(
         *moments(F.col("value")), F.stddev_samp("value").alias("sd")
     )
     constant = F.col("lo") == F.col("hi")
@@ -208,7 +208,7 @@ def feature_discrimination(stacked: DataFrame) -> DataFrame:
     the within-author sum of squares is 0.
     """
     per_author = (
-        stacked.where(F.col("key") == "")
+        stacked.where(~F.col("feature").isin(LIST_FEATURES))
         .groupBy("feature", "author")
         .agg(F.count("value").alias("n_a"), F.avg("value").alias("mean_a"), F.var_pop("value").alias("v_a"))
         .where(F.col("n_a") >= 2)

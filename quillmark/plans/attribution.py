@@ -20,7 +20,7 @@ from quillmark.operators.profiles import author_doc_counts, author_profiles, can
 from quillmark.operators.scoring import best_author, score_authors
 from quillmark.plans.enrollment import enroll_known_texts, new_known_documents
 from quillmark.schemas import FEATURE_COLUMNS, STORE_COLUMNS
-from quillmark.sources.landing import AUTHOR_SEPARATOR, UNKNOWN, read_corpus, read_landing
+from quillmark.sources.landing import AUTHOR_SEPARATOR, UNKNOWN, declare_folder, read_corpus, read_landing, read_text_directory
 from quillmark.sources.store import compact_feature_store, read_metric_records, write_table
 
 
@@ -59,7 +59,8 @@ def attribution_run(corpus: DataFrame, records: DataFrame, **score_options) -> A
     verdicts = best_author(scores, "doc_id").join(unknown_docs, "doc_id").select(
         "doc_id", "doc_name", "best_author", "score"
     )
-    return Attribution(verdicts, scores, candidates, enrolled, profiles, unknown)
+    # Evaluation reads the verdicts several times; texts are scored once.
+    return Attribution(materialize(verdicts), scores, candidates, enrolled, profiles, unknown)
 
 
 def attribute_unknown_texts(corpus: DataFrame, records: DataFrame, **score_options) -> DataFrame:
@@ -81,11 +82,39 @@ def run_attribution(spark: SparkSession, landing_path: str, store_path: str, ver
     write_table(attribute_unknown_texts(corpus, records), verdicts_path)
 
 
-def run_extract_unknown(spark: SparkSession, landing_path: str, features_path: str) -> None:
-    """Extracts the unknown-folder texts of a landing listing and writes their feature rows.
+def save_unknown_features(files: DataFrame, features_path: str) -> None:
+    """Extracts the unknown texts of a landing listing and writes their feature rows.
 
     The table is rewritten as a whole, so a re-uploaded file's newest version
     replaces its row; input files are never touched.
     """
-    corpus = read_corpus(read_landing(spark, landing_path))
-    write_table(extract_unknown_features(corpus), features_path)
+    write_table(extract_unknown_features(read_corpus(files)), features_path)
+
+
+def run_extract_unknown(spark: SparkSession, landing_path: str, features_path: str) -> None:
+    """Saves the features of a landing listing stored as Parquet; see ``save_unknown_features``."""
+    save_unknown_features(read_landing(spark, landing_path), features_path)
+
+
+def score_saved_features(spark: SparkSession, features_path: str, store_path: str, scores_path: str, verdicts_path: str) -> None:
+    """Names the likely authors of texts whose features were saved earlier.
+
+    Reads only the saved table and the store.  Writes every candidate author's
+    score (doc_id, doc_name, author, score), and the verdicts (doc_id, doc_name,
+    best_author, score); they equal those of scoring the texts directly.
+    """
+    saved = spark.read.parquet(features_path)
+    store = materialize(compact_feature_store(read_metric_records(spark, store_path)))
+    scores = score_authors(saved, author_profiles(store), candidate_authors(author_doc_counts(store)), "doc_id")
+    names = saved.select("doc_id", "doc_name")
+    write_table(scores.join(names, "doc_id").select("doc_id", "doc_name", "author", "score"), scores_path)
+    verdicts = best_author(spark.read.parquet(scores_path), "doc_id").join(names, "doc_id")
+    write_table(verdicts.select("doc_id", "doc_name", "best_author", "score"), verdicts_path)
+
+
+def attribute_text_folder(
+    spark: SparkSession, folder: str, store_path: str, features_path: str, scores_path: str, verdicts_path: str
+) -> None:
+    """Saves the features of a plain folder of texts, then scores them from the saved table."""
+    save_unknown_features(declare_folder(read_text_directory(spark, folder), UNKNOWN), features_path)
+    score_saved_features(spark, features_path, store_path, scores_path, verdicts_path)

@@ -40,7 +40,7 @@ scal AS (
   SELECT author, feature, '' AS key, count(value)::BIGINT AS n_docs,
          CASE WHEN min(value) = max(value) THEN min(value) ELSE avg(value) END AS mu,
          CASE WHEN count(value) < 2 THEN NULL WHEN min(value) = max(value) THEN 0.0 ELSE stddev_samp(value) END AS sigma
-  FROM s WHERE key = '' GROUP BY author, feature),
+  FROM s WHERE feature NOT IN {LISTS} GROUP BY author, feature),
 dist AS (
   SELECT author, feature, key, count(value) AS m, avg(value) AS a, var_pop(value) AS v, min(value) AS lo, max(value) AS hi
   FROM s WHERE feature IN {LISTS} GROUP BY author, feature, key)
@@ -55,7 +55,7 @@ FROM dist JOIN counts USING (author)
 
 
 def _profile_part(store: str, scalar: bool) -> str:
-    cond = "key = ''" if scalar else f"feature IN {LISTS}"
+    cond = f"feature {'NOT ' if scalar else ''}IN {LISTS}"
     cols = "author, feature, n_docs, mu, sigma" if scalar else "author, feature, key, n_docs, mu, sigma"
     return f"SELECT {cols} FROM ({profiles_rel(store)}) WHERE {cond}"
 
@@ -182,7 +182,7 @@ UPDATE_PROFILES_INCREMENTALLY_SQL = profiles_rel(ENROLLED_STORE)
 FEATURE_DISCRIMINATION_SQL = f"""
 WITH a AS (
   SELECT feature, author, count(value) AS n_a, avg(value) AS mean_a, var_pop(value) AS v_a
-  FROM ({STACK_FEATURES_SQL}) WHERE key = '' GROUP BY feature, author HAVING count(value) >= 2),
+  FROM ({STACK_FEATURES_SQL}) WHERE feature NOT IN {LISTS} GROUP BY feature, author HAVING count(value) >= 2),
 g AS (SELECT feature, count(*) AS k, sum(n_a) AS n, sum(n_a * mean_a) / sum(n_a) AS grand FROM a GROUP BY feature HAVING count(*) >= 2)
 SELECT feature, k::BIGINT AS n_authors, n::BIGINT AS n_docs,
        CASE WHEN sum(n_a * v_a) > 0 THEN (sum(n_a * (mean_a - grand) ^ 2) / (k - 1)) / (sum(n_a * v_a) / (n - k)) END AS f_ratio

@@ -51,6 +51,15 @@ def read_text_directory(spark: SparkSession, folder: str, recursive: bool = True
     )
 
 
+def declare_folder(files: DataFrame, folder: str) -> DataFrame:
+    """A listing of a plain folder, with all its texts declared ``known`` or ``unknown``.
+
+    Its paths say neither, so each becomes ``/<folder>/texts/<file name>``; of
+    several uploads of one name the newest counts, as in any listing.
+    """
+    return files.withColumn("path", F.concat(F.lit(f"/{folder}/texts/"), last_segment(F.col("path"))))
+
+
 def file_name(path: Column) -> Column:
     """The percent-decoded last segment of a path ('+' stays '+')."""
     return percent_decode(last_segment(path))

@@ -9,6 +9,7 @@ duplicates rows.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from quillmark.functions.text import last_segment, percent_decode, prefix_before
@@ -27,6 +28,16 @@ def read_metric_records(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(METRIC_RECORDS_SCHEMA).parquet(path)
 
 
+def read_or_start_store(spark: SparkSession, path: str) -> DataFrame:
+    """The stored feature records at ``path``, or none if there is no store yet."""
+    try:
+        return read_metric_records(spark, path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], METRIC_RECORDS_SCHEMA)
+
+
 def read_pending_metrics(spark: SparkSession, path: str) -> DataFrame:
     """Reads the stored records of texts awaiting attribution with their declared schema."""
     return spark.read.schema(PENDING_METRICS_SCHEMA).parquet(path)

@@ -64,3 +64,9 @@ def test_quantile_ranks_within_one_percent(setup):
             hi = sum(1 for x in values if x <= v)
             target = q * n
             assert lo - 0.01 * n - 1 <= target <= hi + 0.01 * n + 1
+
+
+def test_author_with_only_an_empty_text_has_no_words(spark):
+    corpus = spark.createDataFrame([("a", ""), ("b", "one two two")], "doc_id string, text string")
+    authors = spark.createDataFrame([("a", "A"), ("b", "B")], "doc_id string, author string")
+    assert dict(approx.approx_author_vocabulary(corpus, authors).collect()) == {"A": 0, "B": 2}

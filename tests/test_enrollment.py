@@ -1,10 +1,14 @@
 """Enrolment: new documents only, record numbers, idempotent reruns and batches."""
 
+from pathlib import Path
+
 from pyspark.sql import functions as F
 
 from helpers import assert_same, rows
 from quillmark import jobs
 from quillmark.plans import enrollment
+from quillmark.plans.attribution import attribute_text_folder
+from quillmark.plans.enrollment import enroll_text_folder
 from quillmark.schemas import STORE_COLUMNS
 from quillmark.sources import landing, store
 
@@ -70,3 +74,23 @@ def test_unknown_features_and_verdicts_round_trip(spark, sf001, scratch):
     attribution.run_attribution(spark, landing_path, f"{sf001}/metric_records.parquet", f"{scratch}/verdicts")
     verdicts = spark.read.parquet(f"{scratch}/verdicts")
     assert_same(rows(verdicts, "doc_id"), rows(jobs.attribute_unknown_texts(spark, sf001), "doc_id"))
+
+
+def test_plain_folders_start_a_store_and_are_attributed(spark, scratch):
+    # Made-up texts: two authors with habits of their own, and one unsigned text in the first one's manner.
+    known, unknown = Path(scratch, "labelled"), Path(scratch, "unsigned")
+    known.mkdir(), unknown.mkdir()
+    short, long = "The cat sat. The dog ran, and the cat fled. ", "A river, wide and slow, bends under old bridges where boats wait for rain? "
+    for i in range(3):
+        (known / f"Ann___tale {i}.txt").write_text(short * (5 + i))
+        (known / f"Bob___tale {i}.txt").write_text(long * (5 + i))
+    (known / "no author.txt").write_text(short)
+    (unknown / "found.v2.txt").write_text(short * 6)
+    store, out = f"{scratch}/store", f"{scratch}/out"
+    assert enroll_text_folder(spark, str(known), store) == 6
+    assert enroll_text_folder(spark, str(known), store) == 0
+    assert len(list(known.iterdir())) == 7
+    attribute_text_folder(spark, str(unknown), store, f"{out}/features", f"{out}/scores", f"{out}/verdicts")
+    verdict = spark.read.parquet(f"{out}/verdicts").collect()
+    assert [(r.doc_name, r.best_author) for r in verdict] == [("found.v2", "Ann")]
+    assert {r.author for r in spark.read.parquet(f"{out}/scores").collect()} == {"Ann", "Bob"}

@@ -87,6 +87,7 @@ def test_profiles_match_brute_force(store01):
     expected = brute.profiles(stacked, counts)
     got = {(r["author"], r["feature"], r["key"]): r for r in rows(profiles.author_profiles(store01))}
     assert got.keys() == expected.keys()
+    assert profiles.author_profiles(store01).count() == len(expected)
     for k, (n, mu, sigma) in expected.items():
         r = got[k]
         assert r["n_docs"] == n
@@ -157,3 +158,14 @@ def test_leave_one_out_matches_brute_force(spark, sf001):
         assert r["score"] == pytest.approx(top, abs=2e-3)
         assert r["best_author"] in (winners if top > 0 else [None])
         assert r["correct"] == (r["best_author"] == doc[0])
+
+
+def test_the_empty_word_is_a_distribution_entry(spark):
+    # Made-up terms: an author whose frequent words include the empty one.
+    terms = [("A", i, "prob_distr_of_30", key, p) for i in range(2) for key, p in (("", 0.1 + i / 10), ("the", 0.2))]
+    terms += [("A", i, "entropy", "", 5.0 + i) for i in range(2)]
+    stacked = spark.createDataFrame(terms, "author string, record_no long, feature string, key string, value double")
+    counts = spark.createDataFrame([("A", 2)], "author string, n long")
+    got = rows(profiles.profiles_of_stacked(stacked, counts), "feature", "key")
+    assert [(r["feature"], r["key"]) for r in got] == [("entropy", ""), ("prob_distr_of_30", ""), ("prob_distr_of_30", "the")]
+    assert [r["feature"] for r in rows(profiles.scalar_profiles(stacked))] == ["entropy"]

@@ -50,3 +50,14 @@ def test_stream_profiles_equal_batch(spark, sf001, scratch, tmp_path_factory):
     got = rows(stream_profiles.current_profiles(spark, scratch), "author", "feature", "key")
     expected = rows(jobs.author_profiles(spark, sf001), "author", "feature", "key")
     assert_same(got, expected)
+
+
+def test_stream_jobs_read_tables_stored_as_files_and_as_folders(spark, sf001, scratch):
+    for name in ("text_files", "metric_records", "pending_metrics"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").repartition(2).write.parquet(f"{scratch}/{name}.parquet")
+    for tables in (sf001, scratch):
+        streamed = rows(jobs.stream_author_profiles(spark, tables), "author", "feature", "key")
+        assert streamed
+        assert_same(streamed, rows(jobs.author_profiles(spark, tables).select(*streamed[0]), "author", "feature", "key"), tol=1e-6)
+    enrolled = jobs.stream_enroll_known_texts(spark, scratch).count()
+    assert enrolled == jobs.stream_enroll_known_texts(spark, sf001).count() > 0
