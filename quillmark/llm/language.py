@@ -26,8 +26,8 @@ UNDETERMINED = "und"
 TEXT_BLOCK = 1_000_000
 
 
-# Which code points of the basic plane are letters.
-_LETTERS = np.fromiter((chr(c).isalpha() for c in range(0x10000)), bool, 0x10000)
+# Which code points are letters.
+_LETTERS = np.fromiter((chr(c).isalpha() for c in range(0x110000)), bool, 0x110000)
 
 
 def ngram_counts(text: str | None) -> tuple[np.ndarray, np.ndarray]:
@@ -39,7 +39,7 @@ def ngram_counts(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     hashes, counts = [], []
     for at in range(0, len(text or ""), TEXT_BLOCK):
         codes = np.frombuffer(text[at : at + TEXT_BLOCK].lower().encode("utf-32-le", "replace"), np.uint32)
-        letter = _LETTERS[np.minimum(codes, 0xFFFF)] | (codes > 0xFFFF)
+        letter = _LETTERS[codes]
         codes = np.where(letter, codes, 0)[letter | np.append(True, letter[:-1])]
         if not codes.any():
             continue
