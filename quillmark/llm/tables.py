@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quillmark.functions.plan import checkpoint_dir
+from quillmark.functions.plan import checkpoint_dir, fits_broadcast
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -45,9 +45,12 @@ def sample_per_group(df: DataFrame, group: str, key: str, size: int) -> DataFram
     """About ``size`` rows of each group (all of a smaller one), chosen by a hash of ``key``.
 
     The choice is the same on every run, needs no sort, and does not depend
-    on how the rows are partitioned.
+    on how the rows are partitioned.  Unless there are very many groups, their
+    sizes go to every task and the rows stay where they are.
     """
-    sizes = df.groupBy(group).agg(F.count(F.lit(1)).alias("_rows"))
+    sizes = stored(df.groupBy(group).agg(F.count(F.lit(1)).alias("_rows")), "group-sizes")
+    if fits_broadcast(sizes):
+        sizes = F.broadcast(sizes)
     draw = F.pmod(F.xxhash64(F.col(key), F.lit("sample")), F.lit(1 << 30)) / F.lit(float(1 << 30))
     return df.join(sizes, group).where(draw < F.lit(float(size)) / F.col("_rows")).drop("_rows")
 
