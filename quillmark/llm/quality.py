@@ -119,8 +119,9 @@ def learn_quality(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_
     def sample(ids: DataFrame) -> np.ndarray:
         # The sample's size is bounded above, so its ids can be sent to every task.
         ids = sample_per_group(ids.withColumn("_all", F.lit(0)), "_all", "doc_id", sample_docs).select("doc_id").distinct()
-        rows = docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id").select(_features(F.col("text")).alias("x"))
-        found = rows.toPandas()["x"]
+        rows = docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id").select("doc_id", _features(F.col("text")).alias("x"))
+        # Rows that share an id count once, so that they cannot outgrow the bound.
+        found = rows.groupBy("doc_id").agg(F.min("x").alias("x")).toPandas().sort_values("doc_id")["x"]
         return np.stack(list(found)) if len(found) else np.zeros((0, FEATURES))
 
     return fit_nonnegative(sample(marks.where("q = 1")), sample(docs.where("doc_id is not null").select("doc_id")), prior)
