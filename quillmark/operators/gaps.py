@@ -8,11 +8,14 @@ have gap 1 and k occurrences give k - 1 gaps, across lines and sentences.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quillmark.functions.text import MCW_EXCLUDED, STOP_WORDS, array_mean, consecutive_gaps, positions_where
-from quillmark.operators.lexical import first_token, token_spacing
+from quillmark.operators.lexical import first_token, token_counts, token_spacing
 from quillmark.operators.tokens import punctuated_tokens, with_token_arrays, word_tokens
 
 
@@ -28,26 +31,29 @@ def comma_occurrences(corpus: DataFrame) -> DataFrame:
 
 def document_markers(corpus: DataFrame) -> DataFrame:
     """``(doc_id, mcw, mcwx)``: each document's own marker words (null when none qualifies)."""
-    spacing = token_spacing(corpus)
-    return spacing.groupBy("doc_id").agg(
+    return token_counts(corpus).groupBy("doc_id").agg(
         first_token(~F.col("token").isin(list(MCW_EXCLUDED)), "token").alias("mcw"),
         first_token(~F.col("token").isin(list(STOP_WORDS)), "token").alias("mcwx"),
     ).select("doc_id", F.col("mcw.token").alias("mcw"), F.col("mcwx.token").alias("mcwx"))
 
 
+def _marked_words(corpus: DataFrame, **words: Column) -> DataFrame:
+    """``(doc_id, marker, pos, token)`` of the W tokens that equal a document's marker words.
+
+    ``words`` gives each marker's word, from the columns of ``document_markers``.
+    A token that is several markers at once has a row for each.  The markers,
+    one row per document, are looked up by hash, so the tokens are not sorted.
+    """
+    found = word_tokens(corpus).join(document_markers(corpus).hint("shuffle_hash"), "doc_id")
+    is_marker = [F.col("token") == word for word in words.values()]
+    names = F.array_compact(F.array(*[F.when(hit, F.lit(name)) for name, hit in zip(words, is_marker)]))
+    return found.where(reduce(or_, is_marker)).select("doc_id", F.explode(names).alias("marker"), "pos", "token")
+
+
 def marker_occurrences(corpus: DataFrame) -> DataFrame:
     """``(doc_id, marker, token, pos)``: W positions of each document's MCW and MCWx."""
-    markers = document_markers(corpus)
-    stacked = markers.select(
-        "doc_id",
-        F.explode(
-            F.array(
-                F.struct(F.lit("mcw").alias("marker"), F.col("mcw").alias("token")),
-                F.struct(F.lit("mcwx").alias("marker"), F.col("mcwx").alias("token")),
-            )
-        ).alias("m"),
-    ).select("doc_id", "m.marker", "m.token").where(F.col("token").isNotNull())
-    return word_tokens(corpus).join(stacked, ["doc_id", "token"]).select("doc_id", "marker", "token", "pos")
+    found = _marked_words(corpus, mcw=F.col("mcw"), mcwx=F.col("mcwx"))
+    return found.select("doc_id", "marker", "token", "pos")
 
 
 def occurrence_gaps(corpus: DataFrame, word: str = "the") -> DataFrame:
@@ -57,9 +63,8 @@ def occurrence_gaps(corpus: DataFrame, word: str = "the") -> DataFrame:
     'mcw' and 'mcwx' (W positions).
     """
     occurrences = (
-        comma_occurrences(corpus).select("doc_id", F.lit("comma").alias("marker"), "pos")
-        .unionByName(word_occurrences(corpus, word).select("doc_id", F.lit("the").alias("marker"), "pos"))
-        .unionByName(marker_occurrences(corpus).select("doc_id", "marker", "pos"))
+        _marked_words(corpus, the=F.lit(word), mcw=F.col("mcw"), mcwx=F.col("mcwx")).drop("token")
+        .unionByName(comma_occurrences(corpus).select("doc_id", F.lit("comma").alias("marker"), "pos"))
     )
     by_marker = Window.partitionBy("doc_id", "marker").orderBy("pos")
     gap = (F.col("pos") - F.lag("pos").over(by_marker)).cast("int")
