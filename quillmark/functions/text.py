@@ -8,6 +8,9 @@ row, so tokenising needs no shuffle and no sort.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,7 +26,7 @@ PUNCT_DELETE = r'[0-9"]'
 # The dash that is turned into a space before deletion.
 DASH = "--"
 # A token ends a sentence when its last character is one of these.
-SENTENCE_END = r"[.?!]$"
+SENTENCE_END = (".", "?", "!")
 BYTE_ORDER_MARK = "﻿"
 
 # Default stop list: 73 English articles and prepositions.  "and" is not in it.
@@ -128,7 +131,7 @@ def consecutive_gaps(positions: Column) -> Column:
 
 def sentence_ends(tokens: Column) -> Column:
     """Positions of the tokens that end a sentence, the last token always included."""
-    marked = positions_where(tokens, lambda t: t.rlike(SENTENCE_END))
+    marked = positions_where(tokens, lambda t: reduce(or_, map(t.endswith, SENTENCE_END)))
     last = F.array(F.size(tokens) - 1)
     return F.when(F.size(tokens) > 0, F.array_distinct(F.concat(marked, last))).otherwise(marked)
 
@@ -138,13 +141,8 @@ def previous_ends(ends: Column) -> Column:
     return F.slice(F.concat(F.array(F.lit(-1)), ends), 1, F.size(ends))
 
 
-def sentence_lengths_array(tokens: Column) -> Column:
-    """Lengths of the sentences of a punctuated token array.
-
-    A sentence ends at each token whose last character is '.', '?' or '!' and
-    at the last token; the lengths add up to the number of tokens.
-    """
-    ends = sentence_ends(tokens)
+def lengths_up_to(ends: Column) -> Column:
+    """Lengths of the spans that end at each of ``ends``, the first starting at position 0."""
     return F.zip_with(ends, previous_ends(ends), lambda e, prev: (e - prev).cast("long"))
 
 

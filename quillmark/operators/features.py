@@ -3,15 +3,15 @@
 ``extract_features`` computes every feature of a corpus in one plan with two
 branches that share the corpus scan and its single shuffle:
 
-* stream W, exploded into token rows: one window per (document, token) gives
-  counts and the spacing of every word at once, a per-document rank picks the
-  top words, MCW and MCWx, and one aggregation assembles the lexical features;
-* stream P, kept as one array per document: sentence lengths, comma counts and
-  comma gaps come from array functions, and one grouping by (document, length)
-  gives the sentence-length distribution.
-
-Both branches end keyed by ``doc_id`` on the same partitioning, so the final
-join needs no exchange.
+* stream W, exploded into token rows and counted by hash: a per-document rank
+  of the distinct words picks the top words, MCW and MCWx, and one aggregation
+  assembles the lexical features;
+* both streams kept as one array per document: sentence lengths and their
+  distribution, comma counts, and the gaps of commas and marker words come from
+  array functions.
+
+The marker words reach the arrays by a hash join on ``doc_id``, which both
+branches are partitioned by, so it needs no exchange and sorts no text.
 """
 
 from __future__ import annotations
@@ -24,11 +24,13 @@ from quillmark.functions.text import (
     STOP_WORDS,
     array_mean,
     consecutive_gaps,
+    lengths_up_to,
     positions_where,
-    sentence_lengths_array,
+    sentence_ends,
 )
-from quillmark.operators.lexical import TOP_WORDS, entropy_of, first_token, token_spacing, with_rank
-from quillmark.operators.sentences import length_counts
+from quillmark.operators.gaps import gap_stats
+from quillmark.operators.lexical import TOP_WORDS, entropy_of, first_token, token_counts, with_rank
+from quillmark.operators.sentences import with_length_shares
 from quillmark.operators.tokens import with_token_arrays
 from quillmark.schemas import (
     FEATURE_COLUMNS,
@@ -39,21 +41,17 @@ from quillmark.schemas import (
 
 
 def _lexical_features(corpus: DataFrame, k: int, word: str, excluded, stop_words) -> DataFrame:
-    spacing = with_rank(token_spacing(corpus)).withColumn(
-        "prob", F.try_divide(F.col("n").cast("double"), F.col("T"))
-    )
-    gaps = ("gap_avg", "gap_min", "gap_max")
+    counts = with_rank(token_counts(corpus)).withColumn("prob", F.try_divide(F.col("n").cast("double"), F.col("T")))
     top = F.collect_list(
         F.when(F.col("rank") <= k, F.struct("rank", F.col("token").alias("word"), "prob"))
     )
-    lex = spacing.groupBy("doc_id").agg(
+    lex = counts.groupBy("doc_id").agg(
         F.count("token").cast("long").alias("vocabulary_size"),
         F.max("T").cast("long").alias("text_length"),
         entropy_of(F.col("n"), F.col("T")).alias("entropy"),
         F.sum(F.when(F.col("token") == word, F.col("n"))).alias("n_word"),
-        F.first(F.when(F.col("token") == word, F.struct(*gaps)), ignorenulls=True).alias("word_gaps"),
-        first_token(~F.col("token").isin(list(excluded)), "token", "prob", *gaps).alias("mcw"),
-        first_token(~F.col("token").isin(list(stop_words)), "token", "prob", *gaps).alias("mcwx"),
+        first_token(~F.col("token").isin(list(excluded)), "token", "prob").alias("mcw"),
+        first_token(~F.col("token").isin(list(stop_words)), "token", "prob").alias("mcwx"),
         F.sort_array(top).alias("top"),
     )
     t = F.col("text_length")
@@ -68,59 +66,35 @@ def _lexical_features(corpus: DataFrame, k: int, word: str, excluded, stop_words
         F.col("mcw.prob").alias("prob_of_the_most_common_word"),
         F.col("mcwx.prob").alias("prob_of_the_most_common_word_x"),
         F.try_divide(F.coalesce(F.col("n_word"), F.lit(0)).cast("double"), t).alias("prob_of_the"),
-        F.col("mcw.gap_avg").alias("avg_dist_consec_mcw"),
-        F.col("mcw.gap_min").alias("min_dist_consec_mcw"),
-        F.col("mcw.gap_max").alias("max_dist_consec_mcw"),
-        F.col("mcwx.gap_avg").alias("avg_dist_consec_mcwx"),
-        F.col("mcwx.gap_min").alias("min_dist_consec_mcwx"),
-        F.col("mcwx.gap_max").alias("max_dist_consec_mcwx"),
-        F.col("word_gaps.gap_avg").alias("avg_dist_consec_the"),
-        F.col("word_gaps.gap_min").alias("min_dist_consec_the"),
-        F.col("word_gaps.gap_max").alias("max_dist_consec_the"),
         F.transform("top", lambda e: F.struct(e["word"].alias("word"), e["prob"].alias("prob"))).alias(
             WORD_DISTRIBUTION
         ),
     )
 
 
-def _sentence_features(corpus: DataFrame) -> DataFrame:
-    docs = with_token_arrays(corpus, words=False, punctuated=True)
-    lengths = sentence_lengths_array(F.col("p"))
-    comma_positions = positions_where(F.col("p"), lambda t: t.contains(","))
-    comma_gaps = consecutive_gaps(comma_positions)
-    per_doc = docs.select(
-        "doc_id",
-        lengths.alias("lengths"),
-        F.struct(
-            F.size(comma_positions).alias("n_comma"),
-            array_mean(comma_gaps).alias("avg_dist_consec_comma"),
-            F.array_min(comma_gaps).cast("long").alias("min_dist_consec_comma"),
-            F.array_max(comma_gaps).cast("long").alias("max_dist_consec_comma"),
-        ).alias("commas"),
-    ).select(
-        "doc_id",
-        "lengths",
-        "commas",
-        F.struct(
-            array_mean(F.col("lengths")).alias("avg_sentence_len"),
-            F.array_max("lengths").alias("max_sentence_len"),
-            F.array_min("lengths").alias("min_sentence_len"),
-        ).alias("stats"),
+def _with_ordered_features(docs: DataFrame, word: str) -> DataFrame:
+    """Adds the features that depend on the order of tokens, from the arrays ``w`` and ``p`` and the marker words."""
+    docs = docs.withColumn("ends", sentence_ends(F.col("p"))).withColumn("lengths", lengths_up_to(F.col("ends")))
+    docs = with_length_shares(docs)
+    docs = docs.withColumns(
+        {
+            "at_comma": positions_where(F.col("p"), lambda t: t.contains(",")),
+            "at_mcw": positions_where(F.col("w"), lambda t: t == F.col("mcw")),
+            "at_mcwx": positions_where(F.col("w"), lambda t: t == F.col("mcwx")),
+            "at_the": positions_where(F.col("w"), lambda t: t == F.lit(word)),
+        }
     )
-    counts = length_counts(per_doc, "commas", "stats")
-    entry = F.when(F.col("length").isNotNull(), F.struct(-F.col("n"), F.col("length"), F.col("prob")))
-    grouped = counts.groupBy("doc_id", "commas", "stats").agg(
-        F.max("prob").alias("prob_most_freq_sen"),
-        F.sort_array(F.collect_list(entry)).alias("dist"),
-    )
-    return grouped.select(
-        "doc_id",
-        "stats.*",
-        "prob_most_freq_sen",
-        "commas.*",
-        F.transform(
-            "dist", lambda e: F.struct(e["length"].alias("length"), e["prob"].alias("prob"))
-        ).alias(SENTENCE_DISTRIBUTION),
+    markers = ("comma", "mcw", "mcwx", "the")
+    gaps = docs.withColumns({f"gaps_{m}": consecutive_gaps(F.col(f"at_{m}")) for m in markers})
+    return gaps.select(
+        "*",
+        F.size("at_comma").alias("n_comma"),
+        array_mean(F.col("lengths")).alias("avg_sentence_len"),
+        F.array_max("lengths").alias("max_sentence_len"),
+        F.array_min("lengths").alias("min_sentence_len"),
+        F.get("shares", F.lit(0))["prob"].alias("prob_most_freq_sen"),
+        F.col("shares").alias(SENTENCE_DISTRIBUTION),
+        *[stat for m in markers for stat in gap_stats(F.col(f"gaps_{m}"), m)],
     )
 
 
@@ -136,9 +110,9 @@ def extract_features(
     A document without tokens keeps its row: V = T = 0, empty lists, the rest null.
     ``mcw`` and ``mcwx`` name the marker words; they describe and are never scored.
     """
-    lex = _lexical_features(corpus, k, word, excluded, stop_words)
-    sent = _sentence_features(corpus)
-    joined = lex.join(sent, "doc_id")
+    lexical = _lexical_features(corpus, k, word, excluded, stop_words)
+    docs = with_token_arrays(corpus, words=True, punctuated=True)
+    joined = _with_ordered_features(docs.join(lexical.hint("shuffle_hash"), "doc_id"), word)
     comma = F.try_divide(F.col("n_comma").cast("double"), F.col("text_length")).alias("prob_of_comma")
     cols = [comma if c == "prob_of_comma" else F.col(c) for c in FEATURE_COLUMNS]
     return joined.select("doc_id", "mcw", "mcwx", *cols)

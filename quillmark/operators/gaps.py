@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quillmark.functions.text import MCW_EXCLUDED, STOP_WORDS, array_mean, consecutive_gaps, positions_where
-from quillmark.operators.lexical import first_token, token_counts, token_spacing
+from quillmark.operators.lexical import first_token, token_counts
 from quillmark.operators.tokens import punctuated_tokens, with_token_arrays, word_tokens
 
 
@@ -80,37 +80,37 @@ def gap_stats(gaps: Column, suffix: str) -> list[Column]:
     ]
 
 
+def _with_gaps(docs: DataFrame, positions: Column) -> DataFrame:
+    """Adds ``gaps`` between ``positions``: columns of their own, so that the tokens are searched once."""
+    return docs.withColumn("positions", positions).withColumn("gaps", consecutive_gaps(F.col("positions")))
+
+
 def comma_gap_stats(corpus: DataFrame) -> DataFrame:
     """Gap statistics of comma tokens in stream P; null below two occurrences."""
     docs = with_token_arrays(corpus, words=False, punctuated=True)
-    gaps = consecutive_gaps(positions_where(F.col("p"), lambda t: t.contains(",")))
-    return docs.select("doc_id", *gap_stats(gaps, "comma"))
+    docs = _with_gaps(docs, positions_where(F.col("p"), lambda t: t.contains(",")))
+    return docs.select("doc_id", *gap_stats(F.col("gaps"), "comma"))
 
 
 def word_gap_stats(corpus: DataFrame, word: str = "the") -> DataFrame:
     """Gap statistics of ``word`` in stream W (columns keep the name 'the')."""
-    docs = with_token_arrays(corpus)
-    gaps = consecutive_gaps(positions_where(F.col("w"), lambda t: t == F.lit(word)))
-    return docs.select("doc_id", *gap_stats(gaps, "the"))
+    docs = _with_gaps(with_token_arrays(corpus), positions_where(F.col("w"), lambda t: t == F.lit(word)))
+    return docs.select("doc_id", *gap_stats(F.col("gaps"), "the"))
 
 
-def _marker_gap_stats(corpus: DataFrame, eligible: Column, suffix: str) -> DataFrame:
-    best = token_spacing(corpus).groupBy("doc_id").agg(
-        first_token(eligible, "gap_avg", "gap_min", "gap_max").alias("g")
-    )
-    return best.select(
-        "doc_id",
-        F.col("g.gap_avg").alias(f"avg_dist_consec_{suffix}"),
-        F.col("g.gap_min").alias(f"min_dist_consec_{suffix}"),
-        F.col("g.gap_max").alias(f"max_dist_consec_{suffix}"),
-    )
+def _marker_gap_stats(corpus: DataFrame, marker: str) -> DataFrame:
+    # One row per document: looked up by hash, so neither texts nor tokens are sorted.
+    markers = document_markers(corpus).select("doc_id", F.col(marker).alias("marker"))
+    docs = with_token_arrays(corpus).join(markers.hint("shuffle_hash"), "doc_id")
+    docs = _with_gaps(docs, positions_where(F.col("w"), lambda t: t == F.col("marker")))
+    return docs.select("doc_id", *gap_stats(F.col("gaps"), marker))
 
 
 def mcw_gap_stats(corpus: DataFrame) -> DataFrame:
     """Gap statistics of each document's MCW in stream W."""
-    return _marker_gap_stats(corpus, ~F.col("token").isin(list(MCW_EXCLUDED)), "mcw")
+    return _marker_gap_stats(corpus, "mcw")
 
 
 def mcwx_gap_stats(corpus: DataFrame) -> DataFrame:
     """Gap statistics of each document's MCWx in stream W."""
-    return _marker_gap_stats(corpus, ~F.col("token").isin(list(STOP_WORDS)), "mcwx")
+    return _marker_gap_stats(corpus, "mcwx")

@@ -26,28 +26,6 @@ def token_counts(corpus: DataFrame) -> DataFrame:
     return word_token_rows(corpus).groupBy("doc_id", "T", "token").agg(F.count("pos").alias("n"))
 
 
-def token_spacing(corpus: DataFrame) -> DataFrame:
-    """Counts and spacing of every distinct token of every document.
-
-    ``(doc_id, T, token, n, gap_avg, gap_min, gap_max)``: the gap statistics are
-    over consecutive occurrences of that token in stream W, null below two
-    occurrences.  One sort per partition serves the gaps of every word.
-    """
-    rows = word_token_rows(corpus)
-    by_token = Window.partitionBy("doc_id", "token").orderBy("pos")
-    gap = F.col("pos") - F.lag("pos").over(by_token)
-    return (
-        rows.withColumn("gap", gap)
-        .groupBy("doc_id", "T", "token")
-        .agg(
-            F.count("pos").alias("n"),
-            F.avg("gap").alias("gap_avg"),
-            F.min("gap").cast("long").alias("gap_min"),
-            F.max("gap").cast("long").alias("gap_max"),
-        )
-    )
-
-
 def with_rank(counts: DataFrame) -> DataFrame:
     """Adds ``rank``: 1, 2, ... by n descending, ties by token ascending."""
     by_doc = Window.partitionBy("doc_id").orderBy(F.desc("n"), F.asc("token"))

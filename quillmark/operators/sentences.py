@@ -11,15 +11,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quillmark.functions.text import array_mean, previous_ends, sentence_ends, sentence_lengths_array
+from quillmark.functions.text import array_mean, lengths_up_to, previous_ends, sentence_ends
 from quillmark.operators.tokens import with_token_arrays
 
 
 def with_sentence_lengths(corpus: DataFrame) -> DataFrame:
     """``(doc_id, lengths)``: the array of sentence lengths of each document."""
-    return with_token_arrays(corpus, words=False, punctuated=True).select(
-        "doc_id", sentence_lengths_array(F.col("p")).alias("lengths")
+    docs = with_token_arrays(corpus, words=False, punctuated=True).select("doc_id", sentence_ends(F.col("p")).alias("ends"))
+    return docs.select("doc_id", lengths_up_to(F.col("ends")).alias("lengths"))
+
+
+def with_length_shares(docs: DataFrame) -> DataFrame:
+    """Adds ``shares`` to rows with sentence ``lengths``: (length, prob) by falling share, ties by length.
+
+    Works inside each row: in the sorted lengths every run of equal values is one entry.
+    """
+    docs = docs.withColumn("_sorted", F.sort_array("lengths"))
+    run_end = F.transform("_sorted", lambda x, i: F.when(~x.eqNullSafe(F.get("_sorted", i + 1)), i))
+    docs = docs.withColumn("_run_ends", F.array_compact(run_end)).withColumn("_runs", lengths_up_to(F.col("_run_ends")))
+    runs = F.zip_with("_run_ends", "_runs", lambda end, n: F.struct((-n).alias("order"), F.get("_sorted", end).alias("length")))
+    shares = F.transform(
+        F.sort_array(runs), lambda r: F.struct(r["length"].alias("length"), (-r["order"] / F.size("_sorted")).alias("prob"))
     )
+    return docs.withColumn("shares", shares).drop("_sorted", "_run_ends", "_runs")
 
 
 def sentence_segments(corpus: DataFrame) -> DataFrame:

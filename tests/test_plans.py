@@ -36,3 +36,9 @@ def test_author_statistics_combine_before_the_shuffle(spark, sf001):
     # Partial aggregates run on the map side, so one author's many records
     # reach the shuffle as one row per task and key.
     assert "partial_avg" in plan and "partial_var_pop" in plan and "partial_stddev_samp" in plan
+
+
+def test_features_sort_distinct_words_and_not_every_token(spark, sf001):
+    for job in (jobs.extract_features, jobs.mcw_gap_stats, jobs.mcwx_gap_stats):
+        sorts = [line for line in _plan(job(spark, sf001)).splitlines() if "Sort [" in line]
+        assert sorts and not any("pos#" in line for line in sorts)

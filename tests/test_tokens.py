@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from helpers import rows
-from quillmark.functions.text import punctuated_token_array, sentence_lengths_array, word_token_array
+from quillmark.functions.text import lengths_up_to, punctuated_token_array, sentence_ends, word_token_array
 from quillmark.operators import sentences, tokens
 
 # (text, W tokens, P tokens, sentence lengths)
@@ -34,7 +34,7 @@ def test_token_arrays_and_sentences(docs):
         "doc_id",
         word_token_array(F.col("text")).alias("w"),
         punctuated_token_array(F.col("text")).alias("p"),
-    ).select("doc_id", "w", "p", sentence_lengths_array(F.col("p")).alias("s"))
+    ).select("doc_id", "w", "p", lengths_up_to(sentence_ends(F.col("p"))).alias("s"))
     for r in got.collect():
         _, w, p, s = CASES[r.doc_id]
         assert (r.w, r.p, r.s) == (w, p, s), CASES[r.doc_id][0]
