@@ -3,15 +3,19 @@
 Every vector keeps a short list of its nearest neighbours.  Lists start from
 vectors that fall on the same side of random planes, and improve by comparing
 the neighbours of each vector with one another, until nothing changes.  Links
-of at least the wanted similarity form groups.  Where a group is larger than a
-list, the lists are full and may miss links: they are enlarged to the whole
-group.  A sample of vectors is compared with all others to audit how many
-links were found, and the search goes on until enough are.
+of at least the wanted similarity form groups.
+
+A list that is full of such links may miss others.  It is enlarged by the
+vector's whole group, and the search goes on for its nearest neighbours outside
+that group, until the last one is less alike than wanted.  A sample of vectors
+is compared with all others to audit how many links lie within groups, and the
+search also goes on until enough do.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
@@ -29,9 +33,12 @@ LEAST_SIMILARITY = 0.6
 BLOCK_VECTORS = 1_000
 CELL_VECTORS = 200
 TABLES_PER_ROUND = 8
-MAX_ROUNDS = 6
+# Searches before giving up; those that enlarge lists join at least half of the groups that have links left.
+MAX_ROUNDS = 60
 AUDIT_VECTORS = 300
 MIN_RECALL = 0.98
+# The audit passes over links this close to the wanted similarity: rounding decides them.
+ROUNDING = 1e-9
 _PAIRS = "a bigint, b bigint, similarity double"
 
 
@@ -39,19 +46,20 @@ def _matrix(vectors: pd.Series) -> np.ndarray:
     return np.stack(vectors.to_list()).astype(np.float64)
 
 
-def _nearest(ids: np.ndarray, vectors: np.ndarray) -> pd.DataFrame:
-    """Each vector's nearest neighbours among these vectors."""
-    alike = np.clip(vectors @ vectors.T, -1, 1)
-    np.fill_diagonal(alike, -1)
-    size = min(LIST_SIZE, len(ids) - 1)
-    best = np.argpartition(-alike, size - 1, axis=1)[:, :size] if size > 0 else np.zeros((len(ids), 0), int)
-    rows = np.repeat(np.arange(len(ids)), max(size, 0))
-    found = pd.DataFrame({"a": ids[rows], "b": ids[best.ravel()], "similarity": alike[rows, best.ravel()]})
-    return found[found["similarity"] >= LEAST_SIMILARITY]
+def _compare_group(least: float) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    """Finds each vector's nearest neighbours among the vectors given, outside its own component."""
 
+    def compare(group: pd.DataFrame) -> pd.DataFrame:
+        ids, components, vectors = group["id"].to_numpy(), group["component"].to_numpy(), _matrix(group["vector"])
+        alike = np.clip(vectors @ vectors.T, -1, 1)
+        alike[components[:, None] == components[None, :]] = -2
+        size = min(LIST_SIZE, len(ids) - 1)
+        best = np.argpartition(-alike, size - 1, axis=1)[:, :size] if size > 0 else np.zeros((len(ids), 0), int)
+        rows = np.repeat(np.arange(len(ids)), max(size, 0))
+        found = pd.DataFrame({"a": ids[rows], "b": ids[best.ravel()], "similarity": alike[rows, best.ravel()]})
+        return found[found["similarity"] >= least]
 
-def _compare_group(group: pd.DataFrame) -> pd.DataFrame:
-    return _nearest(group["id"].to_numpy(), _matrix(group["vector"]))
+    return compare
 
 
 def _listed(pairs: DataFrame) -> DataFrame:
@@ -61,7 +69,7 @@ def _listed(pairs: DataFrame) -> DataFrame:
     return best.withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= LIST_SIZE).drop("nth")
 
 
-def _first_lists(vectors: DataFrame, count: int, width: int, seed: int) -> DataFrame:
+def _first_lists(vectors: DataFrame, count: int, width: int, seed: int, least: float) -> DataFrame:
     """Neighbours among vectors on the same side of random planes, in several tables."""
     bits = max(0, math.ceil(math.log2(max(1, count) / CELL_VECTORS)))
     planes = np.random.default_rng(seed).standard_normal((TABLES_PER_ROUND, width, max(1, bits)))
@@ -72,19 +80,23 @@ def _first_lists(vectors: DataFrame, count: int, width: int, seed: int) -> DataF
         found = (sides * (1 << np.arange(sides.shape[2]))).sum(axis=2) if bits else np.zeros(sides.shape[:2], int)
         return pd.Series(list(found.astype(np.int64)))
 
-    placed = vectors.select("id", "vector", F.posexplode(cells("vector")).alias("table", "cell"))
+    placed = vectors.select("id", "component", "vector", F.posexplode(cells("vector")).alias("table", "cell"))
     # A dense cell is dealt into parts; members of a dense group still meet enough of their own there.
     sizes = placed.groupBy("table", "cell").agg(F.ceil(F.count(F.lit(1)) / BLOCK_VECTORS).alias("parts"))
     placed = placed.join(sizes, ["table", "cell"]).withColumn("part", F.pmod(F.xxhash64("id", "table", F.lit(seed)), F.col("parts")))
-    return placed.groupBy("table", "cell", "part").applyInPandas(_compare_group, _PAIRS)
+    return placed.groupBy("table", "cell", "part").applyInPandas(_compare_group(least), _PAIRS)
 
 
-def _descend(lists: DataFrame, vectors: DataFrame) -> DataFrame:
-    """One round: compares the neighbours of each vector, in both directions, with one another."""
-    back = _listed(lists.select(F.col("b").alias("a"), F.col("a").alias("b"), "similarity"))
-    members = lists.select("a", "b").union(back.select("a", "b")).union(lists.select("a", "a")).distinct()
+def _descend(lists: DataFrame, ways: DataFrame | None, vectors: DataFrame, least: float) -> DataFrame:
+    """One round: compares the neighbours of each vector, in both directions, with one another.
+
+    ``ways`` are neighbours from earlier searches: they lead on, but are not listed again.
+    """
+    pairs = lists if ways is None else lists.union(ways)
+    back = _listed(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"), "similarity"))
+    members = pairs.select("a", "b").union(back.select("a", "b")).union(pairs.select("a", "a")).distinct()
     members = members.select(F.col("a").alias("hub"), F.col("b").alias("id")).join(vectors, "id")
-    found = members.groupBy("hub").applyInPandas(_compare_group, _PAIRS)
+    found = members.groupBy("hub").applyInPandas(_compare_group(least), _PAIRS)
     return stored(_listed(found.union(lists)), "neighbours")
 
 
@@ -92,26 +104,57 @@ def _state(lists: DataFrame) -> tuple:
     return tuple(lists.agg(F.count(F.lit(1)), F.round(F.coalesce(F.sum("similarity"), F.lit(0.0)), 3)).first())
 
 
-def _recall(lists: DataFrame, vectors: DataFrame, count: int, min_similarity: float) -> float:
-    """The share of sampled vectors' near neighbours that are in their lists, or fill them."""
-    chosen = vectors.where(F.pmod(F.xxhash64("id", F.lit("audit")), F.lit(1 << 30)) < (AUDIT_VECTORS << 30) / max(1, count))
+def _recall(placed: DataFrame, count: int, min_similarity: float) -> float:
+    """The share of their near neighbours that sampled vectors have in their own component, on average.
+
+    ``placed`` has (id, vector, component).  All neighbours count, however many a vector has.
+    """
+    chosen = placed.where(F.pmod(F.xxhash64("id", F.lit("audit")), F.lit(1 << 30)) < (AUDIT_VECTORS << 30) / max(1, count))
     asked = chosen.toPandas()
     if asked.empty:
         return 1.0
-    ids, matrix = asked["id"].to_numpy(), _matrix(asked["vector"])
+    ids, components, matrix = asked["id"].to_numpy(), asked["component"].to_numpy(), _matrix(asked["vector"])
 
     def compare(batches):
         for batch in batches:
-            own = batch["id"].to_numpy()
-            i, j = np.nonzero(_matrix(batch["vector"]) @ matrix.T >= min_similarity)
-            yield pd.DataFrame({"a": ids[j], "b": own[i]})[ids[j] != own[i]]
+            near = _matrix(batch["vector"]) @ matrix.T >= min_similarity + ROUNDING
+            near &= batch["id"].to_numpy()[:, None] != ids[None, :]
+            had = near & (batch["component"].to_numpy()[:, None] == components[None, :])
+            yield pd.DataFrame({"id": ids, "near": near.sum(axis=0), "had": had.sum(axis=0)})
+
+    found = placed.mapInPandas(compare, "id bigint, near bigint, had bigint").groupBy("id")
+    shares = found.agg((F.sum("had") / F.nullif(F.sum("near"), F.lit(0))).alias("share"))
+    return shares.agg(F.coalesce(F.avg("share"), F.lit(1.0))).first()[0]
+
 
-    near = vectors.mapInPandas(compare, "a bigint, b bigint").groupBy("a").agg(F.count(F.lit(1)).alias("near"))
-    had = lists.where(F.col("similarity") >= min_similarity).groupBy("a").agg(F.count(F.lit(1)).alias("had"))
-    known = near.join(had, "a", "left").agg(
-        F.sum(F.least("near", F.lit(LIST_SIZE))).alias("near"), F.sum(F.coalesce("had", F.lit(0))).alias("had")
-    ).first()
-    return known["had"] / known["near"] if known["near"] else 1.0
+def _groups(points: DataFrame, count: int, width: int, min_similarity: float) -> DataFrame:
+    """(id, component) of the vectors that have links.
+
+    Every search lists the nearest neighbours outside a vector's component, which at first is the vector itself.
+    """
+    least = min(LEAST_SIMILARITY, min_similarity)
+    asked, links, ways, recall = points.withColumn("component", F.col("id")), None, None, 0.0
+    for seed in range(MAX_ROUNDS):
+        lists = stored(_listed(_first_lists(asked, count, width, seed, least)), "neighbours")
+        state = None
+        while state != (state := _state(lists)):
+            lists = _descend(lists, ways, asked, least)
+        near = lists.where(F.col("similarity") >= min_similarity)
+        links = near.select("a", "b") if links is None else links.union(near.select("a", "b"))
+        groups = stored(connected_components(links).withColumnRenamed("node", "id"), "vector-groups")
+        placed = stored(points.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id")), "placed-vectors")
+        ways = lists if ways is None else stored(_listed(ways.union(lists)), "neighbours")
+        # A link between two vectors is missed only if both lists are full, for otherwise one of them has it.
+        full = near.groupBy(F.col("a").alias("id")).count().where(F.col("count") >= LIST_SIZE).select("id")
+        crowded = stored(placed.join(full, "id"), "crowded-vectors")
+        if crowded.select("component").distinct().limit(2).count() > 1:
+            asked = crowded
+            continue
+        recall = _recall(placed, count, min_similarity)
+        if recall >= MIN_RECALL:
+            return groups
+        asked = placed
+    raise RuntimeError(f"After {MAX_ROUNDS} searches the last audit found {recall:.3f} of the links, fewer than {MIN_RECALL}")
 
 
 def near_duplicate_vectors(table: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
@@ -137,21 +180,8 @@ def near_duplicate_vectors(table: DataFrame, min_similarity: float = MIN_SIMILAR
     vectors = stored(vectors.select(F.col("key").alias("id"), "vector", "copies"), "distinct-vectors")
     count, points = vectors.count(), vectors.select("id", "vector")
 
-    lists = None
-    for seed in range(MAX_ROUNDS if count else 0):
-        found = _first_lists(points, count, width, seed)
-        lists = stored(_listed(found if lists is None else found.union(lists)), "neighbours")
-        state = None
-        while state != (state := _state(lists)):
-            lists = _descend(lists, points)
-        if _recall(lists, points, count, min_similarity) >= MIN_RECALL:
-            break
-    if lists is None:
-        links, groups = None, None
-    else:
-        near = lists.where(F.col("similarity") >= min_similarity)
-        groups = stored(connected_components(near.select("a", "b")).withColumnRenamed("node", "id"), "vector-groups")
-        links = _links_in_groups(vectors, groups, min_similarity)
+    groups = _groups(points, count, width, min_similarity) if count else None
+    links = _links_in_groups(vectors, groups, min_similarity) if count else None
     return _named(rows, vectors, groups, links)
 
 
