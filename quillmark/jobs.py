@@ -353,7 +353,8 @@ def update_profiles_incrementally(spark, tables_dir):
     compacted = compact_feature_store(spark, tables_dir)
     old = materialize(profiles.author_profiles(compacted))
     enrolled = enrollment.enroll_known_texts(corpus(spark, tables_dir), metric_records(spark, tables_dir))
-    new_rows = enrolled.where(F.col("is_new")).select(*STORE_COLUMNS)
+    # Stored once: the update reads the new rows twice.
+    new_rows = materialize(enrolled.where(F.col("is_new")).select(*STORE_COLUMNS))
     return profiles.update_profiles(old, new_rows)
 
 

@@ -26,14 +26,18 @@ def with_length_shares(docs: DataFrame) -> DataFrame:
 
     Works inside each row: in the sorted lengths every run of equal values is one entry.
     """
+    # No lambda refers to an array outside it, which Spark may compute anew for every element.
     docs = docs.withColumn("_sorted", F.sort_array("lengths"))
-    run_end = F.transform("_sorted", lambda x, i: F.when(~x.eqNullSafe(F.get("_sorted", i + 1)), i))
-    docs = docs.withColumn("_run_ends", F.array_compact(run_end)).withColumn("_runs", lengths_up_to(F.col("_run_ends")))
-    runs = F.zip_with("_run_ends", "_runs", lambda end, n: F.struct((-n).alias("order"), F.get("_sorted", end).alias("length")))
-    shares = F.transform(
-        F.sort_array(runs), lambda r: F.struct(r["length"].alias("length"), (-r["order"] / F.size("_sorted")).alias("prob"))
+    placed = F.transform("_sorted", lambda x, i: F.struct(i.alias("at"), x.alias("length")))
+    following = F.slice("_sorted", 2, F.greatest(F.size("_sorted"), F.lit(1)))
+    run_end = F.zip_with(placed, following, lambda p, after: F.when(~p["length"].eqNullSafe(after), p))
+    docs = docs.withColumn("_ends", F.array_compact(run_end))
+    runs = F.zip_with("_ends", lengths_up_to(F.col("_ends.at")), lambda e, n: F.struct((-n).alias("order"), e["length"].alias("length")))
+    totals = F.array_repeat(F.size("lengths"), F.size("_ends"))
+    shares = F.zip_with(
+        F.sort_array(runs), totals, lambda r, total: F.struct(r["length"].alias("length"), (-r["order"] / total).alias("prob"))
     )
-    return docs.withColumn("shares", shares).drop("_sorted", "_run_ends", "_runs")
+    return docs.withColumn("shares", shares).drop("_sorted", "_ends")
 
 
 def sentence_segments(corpus: DataFrame) -> DataFrame:

@@ -106,3 +106,12 @@ def test_occurrence_gaps_agree_with_gap_stats(spark, sf001):
         f = record[r["doc_id"]]
         assert f[f"avg_dist_consec_{r['marker']}"] == pytest.approx(r["a"])
         assert (f[f"min_dist_consec_{r['marker']}"], f[f"max_dist_consec_{r['marker']}"]) == (r["lo"], r["hi"])
+
+
+def test_extracted_features_stack_without_being_stored_first(spark):
+    # Many sentences of different lengths: work that grew with the square of their number would not end.
+    text = "\n".join(" ".join(["word"] * (n % 40 + 1)) + "." for n in range(3000))
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    terms = rows(features.stack_terms(features.extract_features(docs), "doc_id"), "feature", "key")
+    shares = {r["key"]: r["value"] for r in terms if r["feature"] == "prob_distr_freq_sen"}
+    assert shares == {str(n): pytest.approx(1 / 40) for n in range(1, 41)}
