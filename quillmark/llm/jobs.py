@@ -8,7 +8,20 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from quillmark.llm import decontamination, language, mixing, neighbours, quality, simhash, suffix_tree, url_rules, warc
+from quillmark.llm import (
+    decontamination,
+    language,
+    mixing,
+    neighbours,
+    quality,
+    resampling,
+    secret_scan,
+    simhash,
+    suffix_tree,
+    url_rules,
+    vector_codes,
+    warc,
+)
 from quillmark.llm.tables import fold, new_folder, read_table
 
 # Training curricula, dealt to the sources in turn.  Their weights average 5, 2 and 1: the first group
@@ -109,3 +122,28 @@ def archive_pages(spark, tables_dir):
 def find_near_duplicate_vectors(spark, tables_dir):
     """The near-duplicate links and group of every vector of ``embeddings``."""
     return neighbours.near_duplicate_vectors(read_table(spark, tables_dir, "embeddings"))
+
+
+def scan_secrets(spark, tables_dir):
+    """Where secrets stand in every document of ``documents``, and how many there are of each known form."""
+    docs = read_table(spark, tables_dir, "documents")
+    found = docs.select("doc_id", secret_scan.secret_spans(F.col("text")).alias("found"))
+    known = F.filter("found", lambda s: s["kind"] != secret_scan.ENTROPY)
+    counts = [
+        F.size(F.filter("found", lambda s: s["kind"] == F.lit(kind))).cast("bigint").alias(f"n_{kind}")
+        for kind in (secret_scan.ASSIGN, secret_scan.ACCESS, secret_scan.HEX)
+    ]
+    digest = F.sha2(secret_scan.listed(known), 256).alias("base_sha256")
+    return found.select("doc_id", *counts, digest, secret_scan.listed(F.col("found")).alias("spans"))
+
+
+def resample_documents(spark, tables_dir):
+    """Draws the documents of ``documents`` that resemble the texts of ``benchmark``."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    drawn = resampling.resample(docs, read_table(spark, tables_dir, "benchmark").select("text"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def compress_vectors(spark, tables_dir):
+    """A short code for every vector of ``embeddings``, with the error it makes."""
+    return vector_codes.compress_vectors(read_table(spark, tables_dir, "embeddings"))
