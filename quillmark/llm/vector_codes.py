@@ -52,7 +52,7 @@ class Codebooks:
         rows = np.zeros((len(vectors), self.width), np.int64)
         for row, vector in zip(rows, vectors):
             row[: len(vector)] = vector
-        return rows.reshape(len(rows), len(self.entries), -1).transpose(1, 0, 2)
+        return rows.reshape(len(rows), len(self.entries), self.entries.shape[2]).transpose(1, 0, 2)
 
     def digest(self) -> str:
         """The SHA-256 of all components as decimal numbers, by part, entry and position."""
