@@ -41,6 +41,21 @@ def default_salt_buckets(spark: SparkSession) -> int:
     return max(2, min(MAX_SALT_BUCKETS, partitions))
 
 
+def join_lookup(rows: DataFrame, lookup: DataFrame, keys: list[str], spread_by: str) -> DataFrame:
+    """Joins ``rows`` with ``lookup``, which has one row per value of ``keys``.
+
+    A small lookup goes to every task.  A larger one is copied to the salt
+    buckets over which ``spread_by`` deals the rows, so that a key that many
+    rows share is joined in several tasks.
+    """
+    lookup = materialize(lookup)
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), keys)
+    buckets = default_salt_buckets(rows.sparkSession)
+    salted = rows.withColumn("_salt", salt_of(F.col(spread_by), buckets))
+    return salted.join(replicate(lookup, buckets, "_salt"), [*keys, "_salt"]).drop("_salt")
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 

@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quillmark.functions.plan import materialize, work_dir
-from quillmark.operators import approx, gaps, lexical, profiles, scoring, sentences, tokens
+from quillmark.operators import approx, gaps, keyness, lexical, profiles, scoring, sentences, tokens
 from quillmark.operators import features as feat
-from quillmark.plans import attribution, discovery, enrollment, evaluation, validation
+from quillmark.plans import attribution, discovery, enrollment, evaluation, identities, passages, validation
 from quillmark.streaming import landing as stream_landing
 from quillmark.streaming import profiles as stream_profiles
 from quillmark.schemas import STORE_COLUMNS
@@ -224,6 +224,11 @@ def read_pending_records(spark, tables_dir):
     return store.read_pending_records(pending_metrics(spark, tables_dir))
 
 
+def unify_author_names(spark, tables_dir):
+    unified = identities.unify_author_names(metric_records(spark, tables_dir))
+    return unified.select("stored_author", "stored_record_no", "author", "record_no", "source_file")
+
+
 def stack_features(spark, tables_dir):
     return feat.stack_features(compact_feature_store(spark, tables_dir))
 
@@ -308,6 +313,10 @@ def attribute_unknown_texts(spark, tables_dir):
     return attribution.attribute_unknown_texts(corpus(spark, tables_dir), metric_records(spark, tables_dir))
 
 
+def attribute_passages(spark, tables_dir):
+    return passages.attribute_passages(corpus(spark, tables_dir))
+
+
 # Evaluation of attribution over the landing listing.
 
 def _attribution(spark, tables_dir):
@@ -326,6 +335,12 @@ def attribution_confusion(spark, tables_dir):
     return evaluation.attribution_confusion(labelled)
 
 
+def attribution_by_feature_group(spark, tables_dir):
+    docs = corpus(spark, tables_dir)
+    run = attribution.scoring_inputs(docs, metric_records(spark, tables_dir))
+    return evaluation.attribution_by_feature_group(run.unknown, run.profiles, run.candidates, attribution.truth_labels(docs))
+
+
 def calibrate_rejection_threshold(spark, tables_dir):
     _, labelled = _attribution(spark, tables_dir)
     return evaluation.calibrate_rejection_threshold(labelled)
@@ -362,13 +377,17 @@ def feature_discrimination(spark, tables_dir):
     return profiles.feature_discrimination(stack_features(spark, tables_dir))
 
 
-# Approximate statistics.
-
 def _author_docs(spark, tables_dir):
     docs = corpus(spark, tables_dir)
     return docs, landing.author_documents(landing.label_documents(docs))
 
 
+def distinctive_author_words(spark, tables_dir):
+    return keyness.distinctive_author_words(*_author_docs(spark, tables_dir))
+
+
+# Approximate statistics.
+
 def approx_author_vocabulary(spark, tables_dir):
     docs, authors = _author_docs(spark, tables_dir)
     return approx.approx_author_vocabulary(docs, authors)

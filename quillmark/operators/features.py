@@ -182,6 +182,21 @@ def stack_terms(records: DataFrame, *ids: str, with_count: bool = False) -> Data
     return terms.select(*ids, *extra, F.inline("terms"))
 
 
+def stack_group_terms(records: DataFrame, id_col: str, groups: dict[str, list[str]]) -> DataFrame:
+    """``(text, n_terms, feature, key, value)``: the terms of each group of features as those of a text of its own.
+
+    ``text`` is the struct of ``id_col`` and ``feature_group``; ``groups`` names the features of each.
+    """
+
+    def group(name: str, features: list[str]) -> Column:
+        return F.struct(F.lit(name).alias("feature_group"), F.filter("terms", lambda t: t["feature"].isin(features)).alias("own"))
+
+    terms = records.select(id_col, term_array().alias("terms"))
+    grouped = terms.select(id_col, F.inline(F.array(*[group(*g) for g in groups.items()])))
+    text = F.struct(id_col, "feature_group").alias("text")
+    return grouped.select(text, F.size("own").cast("long").alias("n_terms"), F.inline("own"))
+
+
 def profiled(records: DataFrame) -> DataFrame:
     """Feature rows that describe a non-empty text (text_length > 0)."""
     return records.where(F.col("text_length") > 0)
@@ -192,4 +207,4 @@ def stack_features(store: DataFrame) -> DataFrame:
     return stack_terms(profiled(store), "author", "record_no")
 
 
-__all__ = ["extract_features", "stack_features", "stack_terms", "term_array", "profiled"]
+__all__ = ["extract_features", "stack_features", "stack_group_terms", "stack_terms", "term_array", "profiled"]

@@ -32,19 +32,25 @@ def extract_unknown_features(corpus: DataFrame) -> DataFrame:
 
 
 @dataclass
-class Attribution:
-    """The pieces of one attribution run, for verdicts and their evaluation."""
+class ScoringInputs:
+    """What unknown texts are scored from."""
 
-    verdicts: DataFrame  # doc_id, doc_name, best_author, score
-    scores: DataFrame  # doc_id, author, score
+    unknown: DataFrame  # doc_id, doc_name and the features of unknown texts
+    profiles: DataFrame
     candidates: DataFrame  # author
     store: DataFrame  # the enrolled store, with is_new
-    profiles: DataFrame
-    unknown: DataFrame  # doc_id, doc_name and the features of unknown texts
 
 
-def attribution_run(corpus: DataFrame, records: DataFrame, **score_options) -> Attribution:
-    """Enrols the known texts, profiles the store and scores every unknown text."""
+@dataclass
+class Attribution(ScoringInputs):
+    """The pieces of one attribution run, for verdicts and their evaluation."""
+
+    scores: DataFrame  # doc_id, author, score
+    verdicts: DataFrame  # doc_id, doc_name, best_author, score
+
+
+def scoring_inputs(corpus: DataFrame, records: DataFrame) -> ScoringInputs:
+    """Enrols the known texts, profiles the store and extracts the features of the unknown texts."""
     store = compact_feature_store(records)
     new_ids = new_known_documents(corpus, store).select("doc_id")
     unknown_docs = corpus.where(F.col("folder") == UNKNOWN).select("doc_id", "doc_name")
@@ -55,12 +61,18 @@ def attribution_run(corpus: DataFrame, records: DataFrame, **score_options) -> A
     profiles = materialize(author_profiles(store_rows))
     candidates = candidate_authors(author_doc_counts(store_rows))
     unknown = features.join(unknown_docs, "doc_id").select("doc_id", "doc_name", *FEATURE_COLUMNS)
-    scores = score_authors(unknown, profiles, candidates, "doc_id", **score_options)
-    verdicts = best_author(scores, "doc_id").join(unknown_docs, "doc_id").select(
+    return ScoringInputs(unknown, profiles, candidates, enrolled)
+
+
+def attribution_run(corpus: DataFrame, records: DataFrame, **score_options) -> Attribution:
+    """Scores every unknown text against the store after enrolling the known texts."""
+    inputs = scoring_inputs(corpus, records)
+    scores = score_authors(inputs.unknown, inputs.profiles, inputs.candidates, "doc_id", **score_options)
+    verdicts = best_author(scores, "doc_id").join(inputs.unknown.select("doc_id", "doc_name"), "doc_id").select(
         "doc_id", "doc_name", "best_author", "score"
     )
     # Evaluation reads the verdicts several times; texts are scored once.
-    return Attribution(materialize(verdicts), scores, candidates, enrolled, profiles, unknown)
+    return Attribution(**vars(inputs), scores=scores, verdicts=materialize(verdicts))
 
 
 def attribute_unknown_texts(corpus: DataFrame, records: DataFrame, **score_options) -> DataFrame:

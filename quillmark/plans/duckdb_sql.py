@@ -3,8 +3,8 @@
 Built on :mod:`quillmark.sources.duckdb_sql` and :mod:`quillmark.operators.duckdb_sql`.
 """
 
-from quillmark.operators.duckdb_sql import FEATURES_REL
-from quillmark.sources.duckdb_sql import COMPACT_STORE_REL, CORPUS_REL, LABELS_REL, READ_PENDING_RECORDS_SQL, SCALARS
+from quillmark.operators.duckdb_sql import FEATURES_REL, LINES_REL, SPACE, W_LINE_EXPR, WORD_TOKENS_REL
+from quillmark.sources.duckdb_sql import AUTHOR_DOCUMENTS_REL, COMPACT_STORE_REL, CORPUS_REL, LABELS_REL, READ_PENDING_RECORDS_SQL, SCALARS
 
 LISTS = "('prob_distr_freq_sen', 'prob_distr_of_30')"
 FEATURE_COLS = ", ".join(SCALARS + ["prob_distr_freq_sen", "prob_distr_of_30"])
@@ -239,3 +239,76 @@ SELECT d.author, d.record_no, b.best_author, b.score, coalesce(b.best_author = d
 FROM docs d LEFT JOIN best b USING (author, record_no)
 """
 LEAVE_ONE_OUT_ATTRIBUTION_SQL = _OWN_STATS
+
+# Passages as documents of their own: doc_id is written as doc_id:passage_no.
+PASSAGES_REL = f"""
+SELECT doc_id || ':' || (coalesce(before, 0) // 1000)::BIGINT AS doc_id, string_agg(line, chr(10) ORDER BY line_no) AS text FROM (
+  SELECT doc_id, line_no, line, sum(len(string_split(trim(regexp_replace({W_LINE_EXPR}, '{SPACE}', ' ', 'g'), ' '), ' ')))
+    OVER (PARTITION BY doc_id ORDER BY line_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before
+  FROM ({LINES_REL})) GROUP BY ALL
+"""
+PASSAGE_FEATURES_REL = f"""
+SELECT f.* EXCLUDE (doc_id), f.doc_id AS passage, split_part(f.doc_id, ':', 1)::BIGINT AS doc_id
+FROM ({FEATURES_REL.replace(CORPUS_REL, PASSAGES_REL)}) f
+"""
+ATTRIBUTE_PASSAGES_SQL = f"""
+WITH features AS MATERIALIZED ({PASSAGE_FEATURES_REL}),
+known AS MATERIALIZED (SELECT a.author, f.passage AS record_no, f.* FROM features f JOIN ({AUTHOR_DOCUMENTS_REL}) a USING (doc_id)),
+unknown AS MATERIALIZED (SELECT f.* FROM features f JOIN ({CORPUS_REL}) c USING (doc_id) WHERE c.folder = 'unknown')
+SELECT u.doc_id, split_part(passage, ':', 2)::BIGINT AS passage_no, u.text_length AS n_words, b.best_author, b.score
+FROM unknown u LEFT JOIN ({best_rel(scores_rel("SELECT * FROM unknown", "passage", "SELECT * FROM known"), "passage")}) b USING (passage)
+"""
+
+UNIFY_AUTHOR_NAMES_SQL = f"""
+WITH records AS (
+  SELECT DISTINCT ON (author, record_no) author AS stored_author, record_no AS stored_record_no, source_file,
+         lower(trim(regexp_replace(author, '{SPACE}', ' ', 'g'), ' ')) AS folded FROM metric_records),
+names AS (
+  SELECT folded, stored_author AS author FROM records GROUP BY folded, stored_author
+  QUALIFY row_number() OVER (PARTITION BY folded ORDER BY count(*) DESC, stored_author) = 1),
+kept AS (
+  SELECT * FROM records JOIN names USING (folded)
+  QUALIFY source_file IS NULL
+    OR row_number() OVER (PARTITION BY author, source_file ORDER BY stored_record_no, stored_author) = 1)
+SELECT stored_author, stored_record_no, author,
+       row_number() OVER (PARTITION BY author ORDER BY stored_record_no, stored_author) - 1 AS record_no, source_file
+FROM kept
+"""
+
+DISTINCTIVE_AUTHOR_WORDS_SQL = f"""
+WITH counts AS (
+  SELECT a.author, t.token AS word, count(*) AS n FROM ({WORD_TOKENS_REL}) t JOIN ({AUTHOR_DOCUMENTS_REL}) a USING (doc_id)
+  WHERE t.token <> '' GROUP BY ALL),
+pairs AS (
+  SELECT author, word, n::BIGINT AS n_author, (sum(n) OVER (PARTITION BY word) - n)::BIGINT AS n_others,
+         sum(n) OVER (PARTITION BY author) AS a, sum(n) OVER () - a AS b FROM counts),
+expected AS (SELECT *, a * (n_author + n_others) / (a + b) AS e, b * (n_author + n_others) / (a + b) AS f FROM pairs WHERE b > 0)
+SELECT author, word, n_author, n_others,
+       2 * (n_author * ln(n_author / e) + CASE WHEN n_others > 0 THEN n_others * ln(n_others / f) ELSE 0 END) AS g2
+FROM expected WHERE n_author / a > n_others / b AND g2 >= 10.83
+"""
+
+
+def _group_accuracy(name: str, condition: str) -> str:
+    terms = f"SELECT * FROM matched WHERE {condition}"
+    scores = f"SELECT doc_id, author, round_even(100.0 * sum({SIM}) / count(*), 3) AS score FROM ({terms}) GROUP BY ALL"
+    return f"""
+SELECT '{name}' AS feature_group, count(*) AS n_texts, count(*) FILTER (b.best_author = t.author) AS n_correct,
+       count(*) FILTER (b.best_author = t.author) / nullif(count(*), 0) AS accuracy
+FROM texts t LEFT JOIN ({best_rel(scores, "doc_id")}) b USING (doc_id)
+"""
+
+
+_SENTENCE = "feature IN ('avg_sentence_len', 'max_sentence_len', 'min_sentence_len', 'prob_distr_freq_sen', 'prob_most_freq_sen')"
+_SPACING = "contains(feature, 'dist_consec')"
+ATTRIBUTION_BY_FEATURE_GROUP_SQL = f"""
+WITH enrolled AS MATERIALIZED ({ENROLLED_STORE}),
+unknown AS MATERIALIZED ({UNKNOWN_REL}),
+matched AS MATERIALIZED ({matched_rel("SELECT * FROM unknown", "doc_id", "SELECT * FROM enrolled")}),
+texts AS (
+  SELECT u.doc_id, l.author FROM unknown u JOIN ({LABELS_REL}) l USING (doc_id)
+  WHERE u.text_length > 0 AND l.author IN ({candidates_rel("SELECT * FROM enrolled")}))
+{_group_accuracy("lexical", f"NOT {_SENTENCE} AND NOT {_SPACING}")}
+UNION ALL {_group_accuracy("sentence", _SENTENCE)}
+UNION ALL {_group_accuracy("spacing", _SPACING)}
+"""

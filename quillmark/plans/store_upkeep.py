@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from quillmark.operators.profiles import author_profiles, update_profiles
+from quillmark.plans.identities import unify_author_names
+from quillmark.schemas import STORE_COLUMNS
 from quillmark.sources.store import compact_feature_store, quarantine_records, read_metric_records, write_table
 
 
@@ -35,3 +37,9 @@ def write_updated_profiles(spark: SparkSession, profiles_path: str, new_records_
 def write_quarantine(spark: SparkSession, store_path: str, quarantine_path: str) -> None:
     """Writes the records that break the laws of their definitions, with the rules they break."""
     write_table(quarantine_records(read_metric_records(spark, store_path)), quarantine_path)
+
+
+def write_unified_store(spark: SparkSession, store_path: str, unified_path: str) -> None:
+    """Writes the store with every author under one name, each with one profile from then on."""
+    unified = unify_author_names(read_metric_records(spark, store_path))
+    write_table(unified.select(*STORE_COLUMNS), unified_path)

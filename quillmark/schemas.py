@@ -52,6 +52,23 @@ SENTENCE_DISTRIBUTION = "prob_distr_freq_sen"
 WORD_DISTRIBUTION = "prob_distr_of_30"
 LIST_FEATURES = [SENTENCE_DISTRIBUTION, WORD_DISTRIBUTION]
 
+# Which side of style each feature describes: words, sentences, or the spacing of marker words.
+FEATURE_GROUPS = {
+    "lexical": [
+        "vocabulary_size",
+        "text_length",
+        "v_t",
+        "entropy",
+        WORD_DISTRIBUTION,
+        "prob_of_the_most_common_word",
+        "prob_of_the_most_common_word_x",
+        "prob_of_the",
+        "prob_of_comma",
+    ],
+    "sentence": ["avg_sentence_len", "max_sentence_len", "min_sentence_len", SENTENCE_DISTRIBUTION, "prob_most_freq_sen"],
+    "spacing": [name for name in SCALAR_FEATURES if "_dist_consec_" in name],
+}
+
 SENTENCE_ENTRY = T.StructType(
     [T.StructField("length", T.LongType()), T.StructField("prob", T.DoubleType())]
 )
