@@ -15,7 +15,17 @@ from pyspark.sql import functions as F
 from quillmark.functions.plan import materialize, work_dir
 from quillmark.operators import approx, gaps, keyness, lexical, profiles, scoring, sentences, tokens
 from quillmark.operators import features as feat
-from quillmark.plans import attribution, discovery, enrollment, evaluation, identities, passages, validation
+from quillmark.plans import (
+    attribution,
+    author_classifier,
+    discovery,
+    enrollment,
+    evaluation,
+    identities,
+    passages,
+    validation,
+    verification,
+)
 from quillmark.streaming import landing as stream_landing
 from quillmark.streaming import profiles as stream_profiles
 from quillmark.schemas import STORE_COLUMNS
@@ -299,6 +309,24 @@ def attribution_report(spark, tables_dir):
     return scoring.attribution_report(scores, scoring.best_author(scores), pending)
 
 
+def explain_verdicts(spark, tables_dir):
+    pending, prof, candidates = _scoring_inputs(spark, tables_dir)
+    prof = materialize(prof)
+    return scoring.explain_verdicts(pending, prof, scoring.score_authors(pending, prof, candidates))
+
+
+def verify_claimed_authors(spark, tables_dir):
+    return verification.verify_claimed_authors(read_pending_records(spark, tables_dir), compact_feature_store(spark, tables_dir))
+
+
+def learn_author_classifier(spark, tables_dir):
+    """Learns the classifier, saves it in the shared checkpoint folder, and names the pending texts' authors with it."""
+    records = materialize(compact_feature_store(spark, tables_dir))
+    model_path = work_dir(spark, "author-classifier")
+    author_classifier.learn_author_classifier(records, model_path)
+    return author_classifier.classify_authors(read_pending_records(spark, tables_dir), records, model_path)
+
+
 # Enrolment and attribution from the landing listing.
 
 def enroll_known_texts(spark, tables_dir):
@@ -355,6 +383,11 @@ def open_set_attribution(spark, tables_dir):
     return evaluation.open_set_attribution(run.verdicts, _threshold(labelled))
 
 
+def verdict_confidence(spark, tables_dir):
+    _, labelled = _attribution(spark, tables_dir)
+    return verification.verdict_confidence(best_author(spark, tables_dir), labelled)
+
+
 def cluster_unknown_authors(spark, tables_dir):
     run, labelled = _attribution(spark, tables_dir)
     return discovery.cluster_unknown_authors(run, _threshold(labelled))

@@ -18,7 +18,7 @@ is computed on its own row before the join.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quillmark.functions.plan import (
@@ -96,7 +96,7 @@ def matched_terms(
     salt_buckets: int | None = None,
     broadcast_max_rows: int = BROADCAST_MAX_ROWS,
 ) -> DataFrame:
-    """``(id, n_terms, author, similarity)`` for every term found in a candidate's profile.
+    """``(id, n_terms, author, feature, similarity)`` for every term found in a candidate's profile.
 
     The candidate profile rows are written once (a lineage cut): they are
     counted to choose the join and then read by it.
@@ -109,7 +109,7 @@ def matched_terms(
         salted = terms.withColumn("salt", salt_of(F.col(id_col), buckets))
         joined = salted.join(replicate(rows, buckets), ["feature", "key", "salt"])
     return joined.select(
-        id_col, "n_terms", "author", similarity(F.col("x"), F.col("mu"), F.col("sigma")).alias("similarity")
+        id_col, "n_terms", "author", "feature", similarity(F.col("x"), F.col("mu"), F.col("sigma")).alias("similarity")
     )
 
 
@@ -171,3 +171,29 @@ def attribution_report(scores: DataFrame, best: DataFrame, names: DataFrame, id_
             F.coalesce(F.col("author") == F.col("best_author"), F.lit(False)).alias("is_best"),
         )
     )
+
+
+def explain_verdicts(
+    records: DataFrame, profiles: DataFrame, scores: DataFrame, id_col: str = "path"
+) -> DataFrame:
+    """``(id, best_author, rival, feature, key, lead)``: what each term adds to the winner's lead over the runner-up.
+
+    A positive lead speaks for ``best_author``, a negative one for ``rival``,
+    and those of a text add up to the difference of the two scores.  Only these
+    two authors' profiles are looked up.  Texts without a verdict or a rival
+    have no rows.
+    """
+    ranked = scores.withColumn("_rank", F.row_number().over(Window.partitionBy(id_col).orderBy(F.desc("score"), "author")))
+    first = ranked.where("_rank = 1 and score > 0").select(id_col, F.col("author").alias("best_author"))
+    second = ranked.where("_rank = 2").select(id_col, F.col("author").alias("rival"))
+    verdicts = materialize(first.join(second, id_col))
+    sides = [F.struct(F.col(who).alias("author"), F.lit(side).alias("side")) for who, side in (("best_author", 1), ("rival", -1))]
+    sides = verdicts.select("*", F.inline(F.array(*sides)))
+    terms = text_terms(records, id_col).join(sides, id_col)
+    looked_up = terms.join(profiles.select("author", "feature", "key", "mu", "sigma"), ["author", "feature", "key"], "left")
+    part = F.col("side") * similarity(F.col("x"), F.col("mu"), F.col("sigma"))
+    return (
+        looked_up.groupBy(id_col, "best_author", "rival", "feature", "key", "n_terms")
+        .agg(F.sum(part).alias("lead"))
+        .select(id_col, "best_author", "rival", "feature", "key", (100 * F.col("lead") / F.col("n_terms")).alias("lead"))
+    )

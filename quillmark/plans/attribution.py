@@ -17,11 +17,17 @@ from quillmark.functions.plan import materialize
 from quillmark.functions.text import prefix_before
 from quillmark.operators.features import extract_features
 from quillmark.operators.profiles import author_doc_counts, author_profiles, candidate_authors
-from quillmark.operators.scoring import best_author, score_authors
+from quillmark.operators.scoring import attribution_report, best_author, score_authors
 from quillmark.plans.enrollment import enroll_known_texts, new_known_documents
 from quillmark.schemas import FEATURE_COLUMNS, STORE_COLUMNS
 from quillmark.sources.landing import AUTHOR_SEPARATOR, UNKNOWN, declare_folder, read_corpus, read_landing, read_text_directory
-from quillmark.sources.store import compact_feature_store, read_metric_records, write_table
+from quillmark.sources.store import (
+    compact_feature_store,
+    read_metric_records,
+    read_pending_metrics,
+    read_pending_records,
+    write_table,
+)
 
 
 def extract_unknown_features(corpus: DataFrame) -> DataFrame:
@@ -94,6 +100,14 @@ def run_attribution(spark: SparkSession, landing_path: str, store_path: str, ver
     write_table(attribute_unknown_texts(corpus, records), verdicts_path)
 
 
+def write_attribution_report(spark: SparkSession, pending_path: str, store_path: str, report_path: str) -> None:
+    """Writes every candidate author's score for each text awaiting attribution, and which one wins."""
+    pending = read_pending_records(read_pending_metrics(spark, pending_path))
+    store = materialize(compact_feature_store(read_metric_records(spark, store_path)))
+    scores = materialize(score_authors(pending, author_profiles(store), candidate_authors(author_doc_counts(store))))
+    write_table(attribution_report(scores, best_author(scores), pending), report_path)
+
+
 def save_unknown_features(files: DataFrame, features_path: str) -> None:
     """Extracts the unknown texts of a landing listing and writes their feature rows.
 

@@ -117,6 +117,20 @@ SELECT s.path, p.doc_name, s.author, s.score, coalesce(s.author = b.best_author,
 FROM ({SCORE_AUTHORS_SQL}) s JOIN ({BEST_AUTHOR_SQL}) b USING (path) JOIN ({PENDING}) p USING (path)
 """
 
+EXPLAIN_VERDICTS_SQL = f"""
+WITH similarities AS MATERIALIZED ({FEATURE_SIMILARITY_SQL}),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY path ORDER BY score DESC, author) AS place
+  FROM (SELECT path, author, round_even(100.0 * sum(similarity) / count(*), 3) AS score FROM similarities GROUP BY path, author)),
+verdicts AS (
+  SELECT a.path, a.author AS best_author, b.author AS rival FROM ranked a JOIN ranked b USING (path)
+  WHERE a.place = 1 AND b.place = 2 AND a.score > 0)
+SELECT path, v.best_author, v.rival, b.feature, b.key,
+       100 * (b.similarity - r.similarity) / count(*) OVER (PARTITION BY path) AS lead
+FROM verdicts v JOIN similarities b USING (path) JOIN similarities r USING (path, feature, key)
+WHERE b.author = v.best_author AND r.author = v.rival
+"""
+
 ENROLLED_REL = f"""
 WITH store AS ({COMPACT_STORE_REL}),
 labels AS ({LABELS_REL}),

@@ -30,3 +30,8 @@ def test_updated_profiles_equal_those_of_the_whole_store(spark, sf001, scratch):
     store_upkeep.write_updated_profiles(spark, f"{scratch}/profiles", f"{scratch}/new", f"{scratch}/updated")
     keys = ("author", "feature", "key")
     assert_same(rows(spark.read.parquet(f"{scratch}/updated"), *keys), rows(jobs.author_profiles(spark, sf001), *keys), tol=1e-7)
+
+
+def test_written_report_equals_the_job(spark, odd, scratch):
+    write_attribution_report(spark, f"{odd}/pending_metrics.parquet", f"{odd}/metric_records.parquet", f"{scratch}/report")
+    assert rows(spark.read.parquet(f"{scratch}/report")) == rows(jobs.attribution_report(spark, odd))
