@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from quillmark import jobs
 from quillmark.plans import store_upkeep
+from quillmark.plans.attribution import write_attribution_report
 from quillmark.sources.store import quarantine_records
 
 
