@@ -22,6 +22,8 @@ PROFILE_SIZE = 400
 # Documents per language that profiles are learned from (about; all of a rarer language).
 SAMPLE_DOCS = 2_000
 UNDETERMINED = "und"
+# Prose in a language with a profile scores above 0.45; random letters and other languages below 0.32.
+MIN_SCORE = 0.35
 # Characters counted at once: bounds the memory of a very long text.
 TEXT_BLOCK = 1_000_000
 
@@ -133,7 +135,7 @@ def language_of(text: Column, profiles: LanguageProfiles) -> Column:
     return of(text)
 
 
-def keep_identified(docs: DataFrame, profiles: LanguageProfiles, min_score: float = 0.0) -> DataFrame:
+def keep_identified(docs: DataFrame, profiles: LanguageProfiles, min_score: float = MIN_SCORE) -> DataFrame:
     """The documents whose language can be told, with their columns unchanged.
 
     Rejects texts without letters and those whose similarity to every profile
