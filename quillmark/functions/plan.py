@@ -7,14 +7,30 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Largest number of rows broadcast to every task when a side is size-checked.
 BROADCAST_MAX_ROWS = 1_000_000
-
-
-def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (counted, so cache or checkpoint it first)."""
-    return df.limit(max_rows + 1).count() <= max_rows
+# Most bytes of text, binary and nested values in them.
+BROADCAST_MAX_BYTES = 256 * 1024 * 1024
+
+
+def _stored_bytes(df: DataFrame) -> Column:
+    """Bytes of a row's values of no fixed length."""
+    sizes = [F.lit(0)]
+    for field in df.schema.fields:
+        value = F.col(f"`{field.name}`")
+        if isinstance(field.dataType, (T.StringType, T.BinaryType)):
+            sizes.append(F.coalesce(F.octet_length(value), F.lit(0)))
+        elif isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType)):
+            sizes.append(F.octet_length(F.to_json(F.struct(value))))
+    return sum(sizes[1:], sizes[0])
+
+
+def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows of at most ``max_bytes`` (it is read, so cache or checkpoint it first)."""
+    size = df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("rows"), F.sum(_stored_bytes(df)).alias("bytes")).first()
+    return size["rows"] <= max_rows and (size["bytes"] or 0) <= max_bytes
 
 
 def salt_of(key: Column, buckets: int) -> Column:

@@ -55,21 +55,22 @@ def pending_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return landing.read_corpus(text_files(spark, tables_dir))
+    """The texts for jobs that tokenise them."""
+    return landing.tokenising_corpus(text_files(spark, tables_dir))
 
 
 # Landing and corpus.
 
 def read_corpus(spark, tables_dir):
-    return corpus(spark, tables_dir)
+    return landing.read_corpus(text_files(spark, tables_dir))
 
 
 def label_documents(spark, tables_dir):
-    return landing.label_documents(corpus(spark, tables_dir))
+    return landing.label_documents(read_corpus(spark, tables_dir))
 
 
 def author_documents(spark, tables_dir):
-    return landing.author_documents(landing.label_documents(corpus(spark, tables_dir)))
+    return landing.author_documents(label_documents(spark, tables_dir))
 
 
 def distinct_authors(spark, tables_dir):
@@ -83,7 +84,7 @@ def landing_report(spark, tables_dir):
 # Lines and tokens.
 
 def nonempty_lines(spark, tables_dir):
-    return tokens.nonempty_lines(corpus(spark, tables_dir))
+    return tokens.nonempty_lines(read_corpus(spark, tables_dir))
 
 
 def normalize_words(spark, tables_dir):

@@ -58,9 +58,9 @@ def sentence_segments(corpus: DataFrame) -> DataFrame:
 
 def sentence_lengths(corpus: DataFrame) -> DataFrame:
     """``(doc_id, sentence_no, length)``: P tokens per sentence; they sum to the P length."""
-    return with_sentence_lengths(corpus).select(
-        "doc_id", F.posexplode("lengths").alias("sentence_no", "length")
-    ).withColumn("sentence_no", F.col("sentence_no").cast("long"))
+    # The outer form keeps Spark from tokenising twice, once to see whether there are sentences.
+    each = with_sentence_lengths(corpus).select("doc_id", F.posexplode_outer("lengths").alias("sentence_no", "length"))
+    return each.where("length is not null").withColumn("sentence_no", F.col("sentence_no").cast("long"))
 
 
 def sentence_length_stats(corpus: DataFrame) -> DataFrame:

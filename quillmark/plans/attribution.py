@@ -20,7 +20,7 @@ from quillmark.operators.profiles import author_doc_counts, author_profiles, can
 from quillmark.operators.scoring import attribution_report, best_author, score_authors
 from quillmark.plans.enrollment import enroll_known_texts, new_known_documents
 from quillmark.schemas import FEATURE_COLUMNS, STORE_COLUMNS
-from quillmark.sources.landing import AUTHOR_SEPARATOR, UNKNOWN, declare_folder, read_corpus, read_landing, read_text_directory
+from quillmark.sources.landing import AUTHOR_SEPARATOR, UNKNOWN, declare_folder, read_landing, read_text_directory, tokenising_corpus
 from quillmark.sources.store import (
     compact_feature_store,
     read_metric_records,
@@ -95,7 +95,7 @@ def truth_labels(corpus: DataFrame) -> DataFrame:
 
 def run_attribution(spark: SparkSession, landing_path: str, store_path: str, verdicts_path: str) -> None:
     """Attributes the unknown texts of a landing listing and writes the verdicts table."""
-    corpus = read_corpus(read_landing(spark, landing_path))
+    corpus = tokenising_corpus(read_landing(spark, landing_path))
     records = read_metric_records(spark, store_path)
     write_table(attribute_unknown_texts(corpus, records), verdicts_path)
 
@@ -114,7 +114,7 @@ def save_unknown_features(files: DataFrame, features_path: str) -> None:
     The table is rewritten as a whole, so a re-uploaded file's newest version
     replaces its row; input files are never touched.
     """
-    write_table(extract_unknown_features(read_corpus(files)), features_path)
+    write_table(extract_unknown_features(tokenising_corpus(files)), features_path)
 
 
 def run_extract_unknown(spark: SparkSession, landing_path: str, features_path: str) -> None:

@@ -4,17 +4,21 @@ Files arrive as rows of ``(file_id, path, modification_time, length, content)``,
 the shape of a binary-file scan.  A path can be uploaded more than once; the
 newest upload wins.  Only ``.txt`` files are texts.
 
-Plan shape: the newest upload of each path is chosen from the metadata alone
-(no content is read for it), and the content is then shuffled exactly once, by
-``file_id``.  The corpus leaves this module hash-partitioned by ``doc_id``, and
-every per-document aggregate and window downstream reuses that partitioning.
+Plan shape: the newest upload of each path is chosen from the metadata alone,
+and the rows to leave out go to every task by their place (file and row
+number), so reading a corpus moves and sorts no content.  Jobs that tokenise
+ask for ``tokenising_corpus``, whose content is shuffled exactly once, by
+``file_id``: every per-document aggregate and window downstream reuses that
+partitioning.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quillmark.functions.plan import fits_broadcast, materialize
 from quillmark.functions.text import decode_text, last_segment, percent_decode, prefix_before, suffix_after
 from quillmark.schemas import TEXT_FILES_SCHEMA
 
@@ -113,16 +117,40 @@ def corpus_partitions(files: DataFrame) -> int:
     return max(1, min(MAX_CORPUS_PARTITIONS, max(by_size, PARTITIONS_PER_CORE * cores)))
 
 
+def _with_places(files: DataFrame) -> DataFrame | None:
+    """Adds the place of each row, ``_file`` and ``_row``; None for a listing that is not read from Parquet."""
+    try:
+        return files.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    except AnalysisException:
+        return None
+
+
+def _kept_rows(files: DataFrame) -> DataFrame:
+    """One row of the newest upload of each text path."""
+    placed = _with_places(files)
+    if placed is None:
+        # Rows equal in file_id are copies.
+        return files.join(latest_uploads(files), "file_id", "left_semi").dropDuplicates(["file_id"])
+    listing = placed.select("file_id", "modification_time", decoded_path(F.col("path")).alias("dpath"), "_file", "_row")
+    listing = listing.where(is_text_file(last_segment(F.col("dpath"))))
+    newest = F.max(F.struct("modification_time", "file_id", "_file", "_row")).alias("newest")
+    newest = listing.groupBy("dpath").agg(newest).select("newest._file", "newest._row")
+    others = materialize(listing.join(newest, ["_file", "_row"], "left_anti").select("_file", "_row"))
+    # Few rows are left out.  Where they are too many for every task, they are hashed and the content is still not sorted.
+    others = F.broadcast(others) if fits_broadcast(others) else others.hint("shuffle_hash")
+    texts = placed.where(is_text_file(file_name(F.col("path"))))
+    return texts.join(others, ["_file", "_row"], "left_anti").drop("_file", "_row")
+
+
 def corpus_versions(files: DataFrame, num_partitions: int | None = None) -> DataFrame:
     """The kept documents with their provenance columns.
 
     Columns: doc_id, path (decoded), modification_time, folder, doc_name, text.
+    With ``num_partitions`` they are partitioned by document.
     """
-    kept = files.join(latest_uploads(files), "file_id", "left_semi")
-    # Rows equal in file_id are copies: one shuffle by file_id removes them and
-    # leaves the corpus partitioned by document for everything downstream.
-    kept = kept.repartition(num_partitions or corpus_partitions(files), "file_id")
-    kept = kept.dropDuplicates(["file_id"])
+    kept = _kept_rows(files)
+    if num_partitions:
+        kept = kept.repartition(num_partitions, "file_id")
     name = file_name(F.col("path"))
     return kept.select(
         F.col("file_id").alias("doc_id"),
@@ -143,6 +171,11 @@ def read_corpus(files: DataFrame, num_partitions: int | None = None) -> DataFram
     return corpus_versions(files, num_partitions).select("doc_id", "folder", "doc_name", "text")
 
 
+def tokenising_corpus(files: DataFrame) -> DataFrame:
+    """The corpus partitioned by document, in as many parts as tokenising its texts needs."""
+    return read_corpus(files, corpus_partitions(files))
+
+
 def landing_report(files: DataFrame) -> DataFrame:
     """Counts the listing's rows by what reading the corpus does with them.
 

@@ -28,14 +28,22 @@ def read_metric_records(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(METRIC_RECORDS_SCHEMA).parquet(path)
 
 
-def read_or_start_store(spark: SparkSession, path: str) -> DataFrame:
-    """The stored feature records at ``path``, or none if there is no store yet."""
+def read_if_written(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing was written there yet."""
+    reader = spark.read.schema(schema) if schema else spark.read
     try:
-        return read_metric_records(spark, path)
+        return reader.parquet(path)
     except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
+        # A folder without data files has no schema to tell.
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             raise
-        return spark.createDataFrame([], METRIC_RECORDS_SCHEMA)
+        return None
+
+
+def read_or_start_store(spark: SparkSession, path: str) -> DataFrame:
+    """The stored feature records at ``path``, or none if there is no store yet."""
+    found = read_if_written(spark, path, METRIC_RECORDS_SCHEMA)
+    return spark.createDataFrame([], METRIC_RECORDS_SCHEMA) if found is None else found
 
 
 def read_pending_metrics(spark: SparkSession, path: str) -> DataFrame:

@@ -19,7 +19,6 @@ and a late (older) upload changes nothing.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,8 +28,8 @@ from quillmark.operators.features import extract_features
 from quillmark.operators.profiles import author_doc_counts, author_profiles, candidate_authors
 from quillmark.operators.scoring import best_author, score_authors
 from quillmark.schemas import FEATURE_COLUMNS, METRIC_RECORDS_SCHEMA, STORE_COLUMNS, TEXT_FILES_SCHEMA
-from quillmark.sources.landing import AUTHOR_SEPARATOR, KNOWN, TEXT_SUFFIX, UNKNOWN, corpus_versions
-from quillmark.sources.store import compact_feature_store
+from quillmark.sources.landing import AUTHOR_SEPARATOR, KNOWN, TEXT_SUFFIX, UNKNOWN, corpus_partitions, corpus_versions
+from quillmark.sources.store import compact_feature_store, read_if_written
 
 ENROLLED_COLUMNS = ["author", "source_file"] + FEATURE_COLUMNS
 ENROLLED_SCHEMA = T.StructType([f for f in METRIC_RECORDS_SCHEMA.fields if f.name in ENROLLED_COLUMNS])
@@ -50,11 +49,7 @@ def _folder(root: str, name: str) -> str:
 
 
 def _read_batches(spark: SparkSession, root: str, name: str) -> DataFrame | None:
-    path = _folder(root, name)
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    return read_if_written(spark, _folder(root, name))
 
 
 def newest_per(df: DataFrame, *keys: str) -> DataFrame:
@@ -107,7 +102,7 @@ class LandingBatchWriter:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        docs = corpus_versions(batch).withColumn(
+        docs = corpus_versions(batch, corpus_partitions(batch)).withColumn(
             "author", prefix_before(F.col("doc_name"), AUTHOR_SEPARATOR)
         ).cache()
         try:

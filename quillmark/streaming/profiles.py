@@ -13,13 +13,12 @@ nothing.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quillmark.operators.profiles import author_profiles
 from quillmark.schemas import METRIC_RECORDS_SCHEMA, PROFILE_COLUMNS, PROFILE_SCHEMA
-from quillmark.sources.store import compact_feature_store
+from quillmark.sources.store import compact_feature_store, read_if_written
 
 
 def _folder(root: str, name: str) -> str:
@@ -74,9 +73,8 @@ def run_profile_stream(
 
 def current_profiles(spark: SparkSession, root: str) -> DataFrame:
     """The current profile rows of every author seen by the stream."""
-    try:
-        written = spark.read.parquet(_folder(root, "profiles"))
-    except AnalysisException:
+    written = read_if_written(spark, _folder(root, "profiles"))
+    if written is None:
         return spark.createDataFrame([], PROFILE_SCHEMA)
     latest = written.groupBy("author").agg(F.max("batch").alias("batch"))
     return (

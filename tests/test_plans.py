@@ -17,9 +17,17 @@ def test_no_python_evaluation_in_the_main_jobs(spark, sf001):
 
 def test_word_counts_reuse_the_corpus_partitioning(spark, sf001):
     plan = _plan(jobs.word_counts(spark, sf001))
-    # One shuffle of the listing metadata (newest upload per path) and one of
-    # the content by file_id; counting words per document adds none.
-    assert plan.count("Exchange hashpartitioning") == 2
+    # One shuffle of the content by file_id; counting words per document adds none.
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_reading_a_corpus_moves_no_text(spark, sf001):
+    plan = _plan(jobs.read_corpus(spark, sf001))
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan and "Sort" not in plan
+
+
+def test_sentences_are_tokenised_once(spark, sf001):
+    assert _plan(jobs.sentence_lengths(spark, sf001)).count("regexp_replace(replace(lower(") == 1
 
 
 def test_results_do_not_depend_on_partitioning(spark, sf001):
