@@ -163,25 +163,23 @@ def near_duplicate_vectors(table: DataFrame, min_similarity: float = MIN_SIMILAR
     Returns one row per row: vec_id, n_links (other rows linked directly),
     component_id (the smallest vec_id that links reach, its own included) and
     kept (whether that is the row itself).  Vectors that are null, empty, zero, or hold
-    null or non-finite components link with nothing, and neither do those of
-    another length than most.  Equal vectors are compared as one and count each.
+    null or non-finite components link with nothing.  Vectors link only with those of their own
+    length; each length that occurs is searched in turn.  Equal vectors are compared as one and count each.
     """
     raw = table.select("vec_id", F.col("embedding").cast("array<double>").alias("vector"))
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
     rows = raw.withColumn("length", F.when(F.size("vector") > 0, length))
     usable = (F.col("length") > 0) & (F.col("length") < F.lit(float("inf"))) & ~F.isnan("length")
     rows = rows.withColumn("vector", F.when(usable, F.transform("vector", lambda x: x / F.col("length")))).drop("length")
-    common = rows.where("vector is not null").groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    width = common["n"] if common else 0
-    rows = rows.withColumn("vector", F.when(F.size("vector") == width, F.col("vector")))
     rows = stored(rows.withColumn("key", F.when(F.col("vector").isNotNull(), F.xxhash64("vector"))), "vectors")
     # Equal vectors share an id of their own, so null and repeated row ids do no harm.
     vectors = rows.where("key is not null").groupBy("key").agg(F.first("vector").alias("vector"), F.count(F.lit(1)).alias("copies"))
     vectors = stored(vectors.select(F.col("key").alias("id"), "vector", "copies"), "distinct-vectors")
-    count, points = vectors.count(), vectors.select("id", "vector")
-
-    groups = _groups(points, count, width, min_similarity) if count else None
-    links = _links_in_groups(vectors, groups, min_similarity) if count else None
+    groups = None
+    for width, count in sorted(map(tuple, vectors.groupBy(F.size("vector")).count().collect())):
+        found = _groups(vectors.where(F.size("vector") == width).select("id", "vector"), count, width, min_similarity)
+        groups = found if groups is None else groups.union(found)
+    links = _links_in_groups(vectors, groups, min_similarity) if groups is not None else None
     return _named(rows, vectors, groups, links)
 
 

@@ -6,11 +6,19 @@ good ones (the class prior), so the risk on bad documents is the risk of
 calling unlabelled text good, less what the good part of it contributes.  That
 estimate can fall below zero when the model overfits; the non-negative
 estimator then steps back instead of following it.
+
+The prior is estimated from the same two samples: where the scores are highest
+there are nearly only good documents, so there the unlabelled text is as much
+rarer than the trusted text as its good part is smaller.
+
+The inputs describe how a text is written (shares of characters, repeated
+words) and what it says (its words and pairs of words, hashed to buckets).
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -24,12 +32,15 @@ SAMPLE_DOCS = 15_000
 KEEP_SCORE = 0.3
 
 _PRINTABLE = np.array([c for c in range(33, 127) if not chr(c).isalnum()])
-FEATURES = 9 + len(_PRINTABLE)
+_FORM = 9 + len(_PRINTABLE)
+# Buckets of hashed words and pairs of words.
+WORD_BUCKETS = 256
+FEATURES = _FORM + WORD_BUCKETS
 
 
 def text_features(text: bytes | None) -> np.ndarray:
-    """Shares of characters and of repeated words in a whole UTF-8 text; zeros for one without words."""
-    out = np.zeros(FEATURES)
+    """Shares of characters, repeated words and hashed words in a whole UTF-8 text; zeros for one without words."""
+    out = np.zeros(FEATURES, np.float32)
     words = (text or b"").split()
     if not words:
         return out
@@ -46,7 +57,11 @@ def text_features(text: bytes | None) -> np.ndarray:
     out[6] = np.log1p(n) / 20
     out[7] = 1 / n
     out[8] = counts[10] / n
-    out[9:] = counts[_PRINTABLE] / n
+    out[9:_FORM] = counts[_PRINTABLE] / n
+    words = text.lower().split()
+    hashes = list(map(crc32, words))
+    hashes += map(crc32, words[1:], hashes)
+    out[_FORM:] = np.bincount(np.array(hashes, np.int64) % WORD_BUCKETS, minlength=WORD_BUCKETS) / n
     # Roots spread the small shares, where good and bad documents differ.
     return np.sqrt(out)
 
@@ -65,13 +80,11 @@ class QualityModel:
         return 1 / (1 + np.exp(-np.clip(margin, -30, 30)))
 
 
-def fit_nonnegative(
-    positive: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = 1500, rate: float = 0.02, decay: float = 1e-4
-) -> QualityModel:
+def fit_nonnegative(positive: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = 1500, rate: float = 0.02) -> QualityModel:
     """Minimises the non-negative unbiased risk with logistic loss by Adam on all rows at once.
 
-    ``prior`` is the share of good documents among the unlabelled ones.
-    Without trusted or unlabelled rows every document scores ``prior``.
+    ``prior`` is the share of good documents among the unlabelled ones.  The
+    fewer rows there are, the more large weights cost.  Without trusted or unlabelled rows every document scores ``prior``.
     """
     prior = float(np.clip(prior, 0.01, 0.99))
     if not len(positive) or not len(unlabelled):
@@ -88,14 +101,40 @@ def fit_nonnegative(
         bad_risk = -np.log1p(-p_mixed + 1e-12).mean() + prior * np.log1p(-p_good + 1e-12).mean()
         bad_slope = p_mixed @ mixed / len(mixed) - prior * (p_good @ good) / len(good)
         good_slope = -prior * ((1 - p_good) @ good) / len(good)
-        slope = (good_slope + bad_slope if bad_risk >= 0 else -bad_slope) + decay * np.append(w[:-1], 0)
+        slope = (good_slope + bad_slope if bad_risk >= 0 else -bad_slope) + np.append(w[:-1], 0) / len(mixed)
         first, second = 0.9 * first + 0.1 * slope, 0.999 * second + 0.001 * slope**2
         w = w - rate * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.999**step)) + 1e-8)
     return QualityModel(mean, scale, w[:-1], float(w[-1]))
 
 
+def estimate_prior(positive: np.ndarray, unlabelled: np.ndarray) -> float:
+    """The share of good documents among the unlabelled ones, from samples of both (0.5 if either has under two rows).
+
+    One half of the rows teaches a model to tell them apart, the other half is
+    scored, and then the other way round.  Above any score, the unlabelled share
+    divided by the trusted share is at least the prior; the least such quotient
+    is taken where enough rows lie above the score to trust it.
+    """
+    if min(len(positive), len(unlabelled)) < 2:
+        return 0.5
+    # Rows may come in an order that means something, so the halves are drawn.
+    draw = np.random.default_rng(0)
+    positive, unlabelled = (x[draw.permutation(len(x))] for x in (positive, unlabelled))
+    found = []
+    for half in (0, 1):
+        model = fit_nonnegative(positive[half::2], unlabelled[half::2], 0.5)
+        good, mixed = (np.sort(model.score(x[1 - half :: 2])) for x in (positive, unlabelled))
+        above_good = 1 - np.arange(len(good)) / len(good)
+        above_mixed = 1 - np.searchsorted(mixed, good) / len(mixed)
+        # How far shares of samples of this size may be from the truth, at 90 % confidence.
+        doubt = np.sqrt(np.log(40) / 2 / len(good)) + np.sqrt(np.log(40) / 2 / len(mixed))
+        best = np.argmin((above_mixed + doubt) / above_good)
+        found.append(min(above_mixed[best] / above_good[best], 1.0))
+    return float(np.mean(found))
+
+
 def _features(text: Column) -> Column:
-    @F.pandas_udf("array<double>")
+    @F.pandas_udf("array<float>")
     def of(texts: pd.Series) -> pd.Series:
         return texts.map(text_features, na_action=None)
 
@@ -105,16 +144,13 @@ def _features(text: Column) -> Column:
 def learn_quality(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOCS) -> QualityModel:
     """Learns the classifier from ``docs`` (doc_id, text) and ``labels`` (doc_id, quality).
 
-    Trusted documents are those whose labels all say 1.  The class prior is
-    their share among labelled documents.  The unlabelled text is a sample of
-    all of ``docs``, whatever its labels.  Both samples hold about
-    ``sample_docs`` documents, so fitting costs the same at any corpus size.
-    Null ids and null labels are ignored.
+    Trusted documents are those whose labels all say 1; other labels are not
+    used.  The unlabelled text is a sample of all of ``docs``, whatever its
+    labels.  Both samples hold about ``sample_docs`` documents, so fitting costs
+    the same at any corpus size.  Null ids and null labels are ignored.
     """
     marks = labels.where("doc_id is not null and quality is not null").groupBy("doc_id").agg(F.min("quality").alias("q"))
-    marks = marks.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
-    counted = marks.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("q") == 1).alias("good")).first()
-    prior = counted["good"] / counted["n"] if counted["n"] else 0.5
+    trusted = marks.where("q = 1").join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
 
     def sample(ids: DataFrame) -> np.ndarray:
         # The sample's size is bounded above, so its ids can be sent to every task.
@@ -124,7 +160,8 @@ def learn_quality(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_
         found = rows.groupBy("doc_id").agg(F.min("x").alias("x")).toPandas().sort_values("doc_id")["x"]
         return np.stack(list(found)) if len(found) else np.zeros((0, FEATURES))
 
-    return fit_nonnegative(sample(marks.where("q = 1")), sample(docs.where("doc_id is not null").select("doc_id")), prior)
+    positive, unlabelled = sample(trusted), sample(docs.where("doc_id is not null").select("doc_id"))
+    return fit_nonnegative(positive, unlabelled, estimate_prior(positive, unlabelled))
 
 
 def quality_score(text: Column, model: QualityModel) -> Column:
