@@ -92,15 +92,17 @@ def fit_nonnegative(positive: np.ndarray, unlabelled: np.ndarray, prior: float,
         return QualityModel(np.zeros(width), np.ones(width), np.zeros(width), float(np.log(prior / (1 - prior))))
     mean, scale = unlabelled.mean(axis=0), unlabelled.std(axis=0) + 1e-3
     good, mixed = (np.clip((x - mean) / scale, -8, 8) for x in (positive, unlabelled))
-    good, mixed = (np.hstack([x, np.ones((len(x), 1))]) for x in (good, mixed))
+    # The samples stay in single precision, which halves what the driver holds; the weights are in double.
+    good, mixed = (np.hstack([x, np.ones((len(x), 1))], dtype=np.float32) for x in (good, mixed))
     w = np.zeros(good.shape[1])
     w[-1] = np.log(prior / (1 - prior))
     first, second = np.zeros_like(w), np.zeros_like(w)
     for step in range(1, steps + 1):
-        p_good, p_mixed = (1 / (1 + np.exp(-np.clip(x @ w, -30, 30))) for x in (good, mixed))
+        margins = ((x @ w.astype(np.float32)).astype(float) for x in (good, mixed))
+        p_good, p_mixed = (1 / (1 + np.exp(-np.clip(m, -30, 30))) for m in margins)
         bad_risk = -np.log1p(-p_mixed + 1e-12).mean() + prior * np.log1p(-p_good + 1e-12).mean()
-        bad_slope = p_mixed @ mixed / len(mixed) - prior * (p_good @ good) / len(good)
-        good_slope = -prior * ((1 - p_good) @ good) / len(good)
+        bad_slope = p_mixed.astype(np.float32) @ mixed / len(mixed) - prior * (p_good.astype(np.float32) @ good) / len(good)
+        good_slope = -prior * ((1 - p_good).astype(np.float32) @ good) / len(good)
         slope = (good_slope + bad_slope if bad_risk >= 0 else -bad_slope) + np.append(w[:-1], 0) / len(mixed)
         first, second = 0.9 * first + 0.1 * slope, 0.999 * second + 0.001 * slope**2
         w = w - rate * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.999**step)) + 1e-8)
