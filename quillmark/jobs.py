@@ -23,6 +23,7 @@ from quillmark.plans import (
     evaluation,
     identities,
     passages,
+    style_map,
     validation,
     verification,
 )
@@ -316,6 +317,10 @@ def explain_verdicts(spark, tables_dir):
     return scoring.explain_verdicts(pending, prof, scoring.score_authors(pending, prof, candidates))
 
 
+def map_text_styles(spark, tables_dir):
+    return style_map.map_text_styles(compact_feature_store(spark, tables_dir))
+
+
 def verify_claimed_authors(spark, tables_dir):
     return verification.verify_claimed_authors(read_pending_records(spark, tables_dir), compact_feature_store(spark, tables_dir))
 
