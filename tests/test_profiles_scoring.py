@@ -169,3 +169,17 @@ def test_the_empty_word_is_a_distribution_entry(spark):
     got = rows(profiles.profiles_of_stacked(stacked, counts), "feature", "key")
     assert [(r["feature"], r["key"]) for r in got] == [("entropy", ""), ("prob_distr_of_30", ""), ("prob_distr_of_30", "the")]
     assert [r["feature"] for r in rows(profiles.scalar_profiles(stacked))] == ["entropy"]
+
+
+def test_lookups_shuffle_terms_and_not_their_pairs(spark, sf001):
+    matched = jobs.match_profile(spark, sf001)
+    plan = matched._jdf.queryExecution().executedPlan().toString()
+    last_join = next(line for line in plan.splitlines() if "Join" in line)
+    assert "part#" in last_join and "author#" not in last_join
+    pairs = jobs.candidate_pairs(spark, sf001)
+    some = pairs.where("hash(path, author) % 2 = 0")
+    terms = scoring.text_terms(jobs.read_pending_records(spark, sf001), "path")
+    got = scoring.match_profile(some, terms, jobs.author_profiles(spark, sf001))
+    key = ("path", "author", "feature", "key")
+    assert 0 < some.count() < pairs.count()
+    assert rows(got, *key) == rows(matched.join(some, ["path", "author"], "left_semi").select(*got.columns), *key)
