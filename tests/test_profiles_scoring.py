@@ -183,3 +183,12 @@ def test_lookups_shuffle_terms_and_not_their_pairs(spark, sf001):
     key = ("path", "author", "feature", "key")
     assert 0 < some.count() < pairs.count()
     assert rows(got, *key) == rows(matched.join(some, ["path", "author"], "left_semi").select(*got.columns), *key)
+
+
+def test_a_texts_pairs_follow_one_another(spark, sf01):
+    # Many authors and few texts: the texts must lead all the same.
+    texts = jobs.read_pending_records(spark, sf01).limit(3)
+    authors = spark.range(20_000).selectExpr("concat('author ', id) AS author")
+    paths = [r["path"] for r in scoring.candidate_pairs(texts, authors).select("path").collect()]
+    assert len(paths) == 60_000
+    assert sum(a != b for a, b in zip(paths, paths[1:])) == 2
