@@ -185,6 +185,18 @@ def test_lookups_shuffle_terms_and_not_their_pairs(spark, sf001):
     assert rows(got, *key) == rows(matched.join(some, ["path", "author"], "left_semi").select(*got.columns), *key)
 
 
+def test_similarities_are_summed_where_they_arise(spark, sf001):
+    scores = jobs.score_authors(spark, sf001)
+    plan = scores._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(path" not in plan and "hashpartitioning(_text" in plan
+    store = jobs.compact_feature_store(spark, sf001)
+    known = profiles.author_profiles(store)
+    candidates = profiles.candidate_authors(profiles.author_doc_counts(store))
+    # Profiles that are broadcast in several parts give the same scores.
+    in_parts = scoring.score_authors(jobs.read_pending_records(spark, sf001), known, candidates, broadcast_max_rows=known.count() // 2)
+    assert rows(in_parts, "path", "author") == rows(scores, "path", "author")
+
+
 def test_a_texts_pairs_follow_one_another(spark, sf01):
     # Many authors and few texts: the texts must lead all the same.
     texts = jobs.read_pending_records(spark, sf01).limit(3)
