@@ -52,7 +52,7 @@ def attribute_passages(corpus: DataFrame, words: int = PASSAGE_WORDS) -> DataFra
     features = materialize(extract_features(passages.repartition("doc_id")))
     known = features.where("doc_id.author is not null").withColumns({"author": F.col("doc_id.author"), "record_no": F.col("doc_id")})
     unknown = features.where("doc_id.author is null")
-    scores = score_authors(unknown, author_profiles(known), candidate_authors(author_doc_counts(known)), "doc_id")
+    scores = score_authors(unknown, author_profiles(known), candidate_authors(author_doc_counts(known)), "doc_id", top=1)
     verdicts = best_author(scores, "doc_id")
     return (
         unknown.select("doc_id", F.col("text_length").alias("n_words"))

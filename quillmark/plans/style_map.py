@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quillmark.functions.plan import join_lookup, materialize
-from quillmark.operators.features import profiled, term_array
+from quillmark.operators.features import profiled, with_terms
 from quillmark.schemas import WORD_DISTRIBUTION
 
 # Directions refined together: more than the two wanted ones make these converge sooner.
@@ -94,8 +94,8 @@ def map_text_styles(store: DataFrame) -> DataFrame:
     list uses no word; infinite shares are left out; where the texts do not
     vary, the position is 0.
     """
-    finite = F.filter(term_array(), lambda t: (t["feature"] == WORD_DISTRIBUTION) & (F.abs(t["value"]) < float("inf")))
-    lists = materialize(profiled(store).select("author", "record_no", finite.alias("words")))
+    finite = F.filter("terms", lambda t: (t["feature"] == WORD_DISTRIBUTION) & (F.abs(t["value"]) < float("inf")))
+    lists = materialize(with_terms(profiled(store), "author", "record_no").select("author", "record_no", finite.alias("words")))
     directions, (x, y) = main_directions(lists, max(lists.count(), 1))
     used = lists.select(F.struct("author", "record_no").alias("text"), F.inline("words"))
     parts = join_lookup(used, directions, ["key"], "text").select("text.*", (F.col("value") * F.col("u0")).alias("x"), (F.col("value") * F.col("u1")).alias("y"))

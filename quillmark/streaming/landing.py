@@ -88,7 +88,7 @@ def verdicts_for(unknown: DataFrame, store: DataFrame) -> DataFrame:
     """Verdicts of unknown feature rows against the profiles of ``store``."""
     profiles = author_profiles(store)
     candidates = candidate_authors(author_doc_counts(store))
-    scores = score_authors(unknown, profiles, candidates, "doc_id")
+    scores = score_authors(unknown, profiles, candidates, "doc_id", top=1)
     return best_author(scores, "doc_id").join(unknown.select("doc_id", "doc_name", "path"), "doc_id")
 
 

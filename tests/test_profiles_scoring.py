@@ -204,3 +204,14 @@ def test_a_texts_pairs_follow_one_another(spark, sf01):
     paths = [r["path"] for r in scoring.candidate_pairs(texts, authors).select("path").collect()]
     assert len(paths) == 60_000
     assert sum(a != b for a, b in zip(paths, paths[1:])) == 2
+
+
+def test_scores_that_cannot_win_are_left_out(spark, sf001):
+    records = jobs.read_pending_records(spark, sf001)
+    store = jobs.compact_feature_store(spark, sf001)
+    known = profiles.author_profiles(store)
+    candidates = profiles.candidate_authors(profiles.author_doc_counts(store))
+    every = scoring.score_authors(records, known, candidates)
+    likely = scoring.score_authors(records, known, candidates, top=1)
+    assert likely.count() < every.count()
+    assert rows(scoring.best_author(likely), "path") == rows(scoring.best_author(every), "path")
