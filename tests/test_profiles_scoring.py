@@ -215,3 +215,10 @@ def test_scores_that_cannot_win_are_left_out(spark, sf001):
     likely = scoring.score_authors(records, known, candidates, top=1)
     assert likely.count() < every.count()
     assert rows(scoring.best_author(likely), "path") == rows(scoring.best_author(every), "path")
+
+
+def test_an_authors_documents_meet_their_statistics_in_parts(spark, sf001, monkeypatch):
+    store = jobs.compact_feature_store(spark, sf001)
+    whole = rows(validation.leave_one_out_attribution(store), "author", "record_no")
+    monkeypatch.setattr(validation, "DOCS_PER_PART", 2)
+    assert rows(validation.leave_one_out_attribution(store), "author", "record_no") == whole
