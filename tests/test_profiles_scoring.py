@@ -2,6 +2,7 @@
 
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,6 +11,7 @@ from helpers import rows
 from quillmark import jobs
 from quillmark.operators import profiles, scoring
 from quillmark.operators.features import stack_features
+from quillmark.operators.similarity_sums import block_sums
 from quillmark.plans import enrollment, validation
 from quillmark.schemas import STORE_COLUMNS
 
@@ -222,3 +224,25 @@ def test_an_authors_documents_meet_their_statistics_in_parts(spark, sf001, monke
     whole = rows(validation.leave_one_out_attribution(store), "author", "record_no")
     monkeypatch.setattr(validation, "DOCS_PER_PART", 2)
     assert rows(validation.leave_one_out_attribution(store), "author", "record_no") == whole
+
+
+def test_gathered_scores_equal_those_of_single_authors(spark, sf001):
+    known = jobs.author_profiles(spark, sf001)
+    candidates = profiles.candidate_authors(profiles.author_doc_counts(jobs.compact_feature_store(spark, sf001)))
+    records = jobs.read_pending_records(spark, sf001)
+    single = rows(scoring.scores_by_document(scoring.score_authors(records, known, candidates)), "path")
+    assert single and rows(jobs.scores_by_document(spark, sf001), "path") == single
+    # Several blocks of authors give parts of each list.
+    in_parts = scoring.score_authors(records, known, candidates, broadcast_max_rows=known.count() // 2, form="gathered")
+    assert rows(scoring.scores_by_document(in_parts), "path") == single
+
+
+def test_sums_of_likely_winners_are_exact():
+    # Single precision cannot tell the first two authors apart: their means differ in the tenth digit.
+    mu = [1e6, 1e6 + 1e-4, 5.0]
+    known = [(False, author, 0, m, 1e-4) for author, m in enumerate(mu)]
+    block = [*known, (True, 7, 0, 1e6 + 1e-4, 1.0)]
+    columns = [pa.array(column) for column in zip(*block)]
+    batch = pa.RecordBatch.from_arrays(columns, names=["is_text", "no", "term", "a", "b"])
+    found = [row for part in block_sums(1, [1.0])([batch]) for row in part.to_pylist()]
+    assert [(row["_text"], row["_author"], row["total"]) for row in found] == [(7, 1, 1.0)]
