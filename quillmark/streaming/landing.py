@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quillmark.functions.plan import materialize
 from quillmark.functions.text import prefix_before
 from quillmark.operators.features import extract_features
 from quillmark.operators.profiles import author_doc_counts, author_profiles, candidate_authors
@@ -86,6 +87,8 @@ def current_store(spark: SparkSession, root: str, start_store: DataFrame) -> Dat
 
 def verdicts_for(unknown: DataFrame, store: DataFrame) -> DataFrame:
     """Verdicts of unknown feature rows against the profiles of ``store``."""
+    # Stored once: profiles and candidates read it.
+    store = materialize(store)
     profiles = author_profiles(store)
     candidates = candidate_authors(author_doc_counts(store))
     scores = score_authors(unknown, profiles, candidates, "doc_id", top=1)

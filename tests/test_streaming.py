@@ -61,3 +61,12 @@ def test_stream_jobs_read_tables_stored_as_files_and_as_folders(spark, sf001, sc
         assert_same(streamed, rows(jobs.author_profiles(spark, tables).select(*streamed[0]), "author", "feature", "key"), tol=1e-6)
     enrolled = jobs.stream_enroll_known_texts(spark, scratch).count()
     assert enrolled == jobs.stream_enroll_known_texts(spark, sf001).count() > 0
+
+
+def test_a_backlog_is_enrolled_in_one_batch(spark, sf001, scratch, monkeypatch):
+    spark.read.parquet(f"{sf001}/text_files.parquet").repartition(3).write.parquet(f"{scratch}/text_files.parquet")
+    spark.read.parquet(f"{sf001}/metric_records.parquet").write.parquet(f"{scratch}/metric_records.parquet")
+    batches = []
+    monkeypatch.setattr(stream_landing.LandingBatchWriter, "__call__", lambda self, batch, batch_id: batches.append(batch_id))
+    jobs.stream_enroll_known_texts(spark, scratch)
+    assert batches == [0]
