@@ -260,3 +260,11 @@ def test_mix_reaches_its_targets(spark, odd_docs):
     again = mixing.mix_sources(docs.repartition(5), schedule).toPandas()
     assert sorted(zip(again["size"], again["taken"], again["position"].fillna(-1))) == sorted(zip(mixed["size"], mixed["taken"], mixed["position"].fillna(-1)))
     assert mixing.mix_sources(docs.limit(0), schedule.limit(0)).count() == 0
+
+
+def test_the_rarest_pairs_are_counted_in_all_documents(spark):
+    words = [a + b for a in "bcdfg" for b in ("ab", "eb", "ib", "ob", "ub", "yb")]
+    questions = decontamination._questions(spark.createDataFrame([("q", " ".join(words))], "item_id string, text string"))
+    docs = spark.createDataFrame([(1, " ".join(words[:15]))], "_row long, text string")
+    asked = decontamination._asked_pairs(questions, docs, 0.9)
+    assert min(r["item_at"] for r in asked.collect()) >= 14
