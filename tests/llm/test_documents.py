@@ -268,3 +268,18 @@ def test_the_rarest_pairs_are_counted_in_all_documents(spark):
     docs = spark.createDataFrame([(1, " ".join(words[:15]))], "_row long, text string")
     asked = decontamination._asked_pairs(questions, docs, 0.9)
     assert min(r["item_at"] for r in asked.collect()) >= 14
+
+
+def test_the_quality_classifier_is_not_fitted_on_the_driver(spark, monkeypatch):
+    # Made-up documents: sentences and noise.
+    texts = ["a plain sentence about the weather" if i % 2 else "$$ 77 ## 12 !!" for i in range(80)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    labels = docs.selectExpr("doc_id", "int(doc_id % 2) AS quality")
+
+    def collected(self):
+        raise AssertionError("samples were collected")
+
+    monkeypatch.setattr(type(docs), "toPandas", collected)
+    model = quality.learn_quality(docs, labels)
+    good, bad = (model.score(quality.text_features(text.encode())) for text in (texts[1], texts[0]))
+    assert good > bad
