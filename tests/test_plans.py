@@ -50,3 +50,16 @@ def test_features_sort_distinct_words_and_not_every_token(spark, sf001):
     for job in (jobs.extract_features, jobs.mcw_gap_stats, jobs.mcwx_gap_stats):
         sorts = [line for line in _plan(job(spark, sf001)).splitlines() if "Sort [" in line]
         assert sorts and not any("pos#" in line for line in sorts)
+
+
+def test_tokens_are_made_once(spark, sf001):
+    for job, times in ((jobs.word_tokens, 1), (jobs.punctuated_tokens, 1), (jobs.occurrence_gaps, 3)):
+        plan = _plan(job(spark, sf001))
+        assert plan.count("regexp_replace(replace(lower(") == times
+
+
+def test_texts_are_folded_as_a_whole(spark, sf001):
+    # Lower-casing each line by itself takes far longer than the whole text at once.
+    for job in (jobs.word_tokens, jobs.punctuated_tokens):
+        plan = _plan(job(spark, sf001))
+        assert "lower(" in plan and "lower(lambda" not in plan

@@ -79,3 +79,15 @@ def test_sentence_stats_and_distribution(docs):
     assert [(r["length"], r["rank"]) for r in ranked] == [(1, 1), (2, 2)]
     modal = {r["doc_id"]: r["prob_most_freq_sen"] for r in rows(sentences.modal_sentence_share(docs))}
     assert modal[5] == pytest.approx(0.8) and modal[9] is None
+
+
+def test_whole_texts_give_the_tokens_of_their_lines(spark):
+    text = "ΟΔΟΣ\r\n\r\nΟΔΟΣ Σ\r\ra-\r\n-b  --  c\n \n\t1905\n\" x y\"\x85z\n--\n\n"
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    lines = tokens.nonempty_lines(docs)
+    for got, cleaned, name in (
+        (tokens.word_tokens(docs), tokens.normalize_words(lines), "w_line"),
+        (tokens.punctuated_tokens(docs), tokens.normalize_punctuated(lines), "p_line"),
+    ):
+        expected = [t for r in rows(cleaned, "line_no") for t in r[name].split() or [""]]
+        assert [r["token"] for r in rows(got, "pos")] == expected
